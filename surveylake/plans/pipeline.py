@@ -88,7 +88,11 @@ def new_lake(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Lake:
     folder); each call gets its own sub-folder so concurrent runs never share
     files.
     """
-    base = spark.conf.get(LAKE_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    base = (
+        spark.conf.get(LAKE_SETTING, None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not base:
         raise ValueError(f"set {LAKE_SETTING} or spark.checkpoint.dir to a shared folder for the stored layers")
     return Lake(f"{base.rstrip('/')}/surveylake-{uuid.uuid4().hex[:12]}", database)
