@@ -99,4 +99,18 @@ def build_curated(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     Repeated lines stay; the period label comes from the period, not from the
     interview month.
     """
-    return label(typed_codes(raw, survey).where(age_is_valid(survey)), survey)
+    return label(typed_codes(raw_with_age(raw, survey), survey).where(age_is_valid(survey)), survey)
+
+
+def raw_with_age(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """Raw rows whose age answer is present.
+
+    The test is on the raw column itself, so the Parquet reader receives it as
+    a pushed ``IsNotNull`` filter; the typed age test that follows cannot be
+    pushed because of the cast.
+    """
+    source = next(v.raw for v in survey.variables if v.curated == survey.age_column)
+    present = {c.lower(): c for c in raw.columns}
+    if source.lower() not in present:
+        return raw
+    return raw.where(F.col(present[source.lower()]).isNotNull())

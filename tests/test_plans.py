@@ -13,6 +13,11 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
+def hash_exchanges(text):
+    """Number of shuffles on grouping keys in a formatted plan."""
+    return len(re.findall(r"Arguments: hashpartitioning\(", text))
+
+
 def test_curation_is_map_only(spark, sf0001, capsys):
     text = plan(jobs.curated_rows(spark, sf0001), capsys)
     assert "Exchange" not in text
@@ -27,15 +32,15 @@ def test_monthly_mart_reads_only_its_columns(spark, sf0001, capsys):
         cols = {c.split(":")[0] for c in schema.split(",")}
         assert "capital" not in cols and "estrato" not in cols and "a003" not in cols
         assert {"a002", "b0011", "c001"} <= cols
-    assert text.count("Exchange hashpartitioning") == 1
+    assert hash_exchanges(text) == 1
     assert "EvalPython" not in text
 
 
 def test_all_marts_share_one_scan(spark, sf0001, capsys):
     text = plan(aggregate_grains(jobs.curated_rows(spark, sf0001), MARTS), capsys)
-    assert len(re.findall(r"Scan parquet", text)) == 3
+    assert len(re.findall(r"ReadSchema:", text)) == 3
     assert "Expand" in text
-    assert text.count("Exchange hashpartitioning") == 1
+    assert hash_exchanges(text) == 1
 
 
 def test_age_filter_reaches_the_scan(spark, sf0001, capsys):
