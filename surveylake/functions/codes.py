@@ -23,6 +23,16 @@ def integer_code(raw: Column) -> Column:
     return F.trim(raw).cast("int")
 
 
+def integer_code_sql(raw: str) -> str:
+    """:func:`integer_code` as SQL text over a column reference or expression."""
+    return f"CAST(trim({raw}) AS INT)"
+
+
+def quote(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_integer_text(raw: Column) -> Column:
     """TRUE when trimmed text is an optional minus sign and digits that fit an INT.
 
@@ -30,22 +40,33 @@ def is_integer_text(raw: Column) -> Column:
     with :func:`integer_code` on what fails to type.
     """
     trimmed = F.trim(raw)
-    return trimmed.rlike(r"^-?[0-9]+$") & trimmed.try_cast("int").isNotNull()
+    return F.when(raw.isNotNull(), trimmed.rlike(r"^-?[0-9]+$") & trimmed.try_cast("int").isNotNull())
 
 
 def decode(code: Column, codes: CodeList | Mapping[int | str, str], default: str | None = None) -> Column:
-    """Code → label through a CASE chain; any other code, or NULL, takes the default."""
+    """Code → label through a literal lookup map; any other code, or NULL, takes the default.
+
+    The code list becomes one map literal, so the expression is a single
+    lookup however long the list is, and it is folded into generated code.
+    """
     if isinstance(codes, CodeList):
         labels, default = codes.labels, codes.default
     else:
         labels = codes
-    expr = None
-    for key, label in labels.items():
-        cond = code == F.lit(key)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    if expr is None:
-        return F.lit(default).cast("string")
-    return expr.otherwise(F.lit(default).cast("string"))
+    fallback = F.lit(default).cast("string")
+    if not labels:
+        return fallback
+    lookup = F.expr("map(" + ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in labels.items()) + ")")
+    return F.coalesce(F.try_element_at(lookup, code), fallback)
+
+
+def sql_literal(value: int | str) -> str:
+    """A Spark SQL literal for an integer or a string (quotes and backslashes escaped)."""
+    if isinstance(value, bool) or not isinstance(value, (int, str)):
+        raise TypeError(f"code lists hold integers or strings, not {type(value).__name__}")
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def age_band(age: Column, upper_bounds: Sequence[int], labels: Sequence[str], default: str) -> Column:

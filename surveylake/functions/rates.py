@@ -5,12 +5,17 @@ floating-point division followed by ``round`` disagrees with exact decimal
 rounding on values such as 23/160 (14.375) or 201/20000 (1.005), so every
 rounding here is done on integers:
 
-    round_half_up(s · q / n) = floor((2·s·q + n) / (2·n))      for q ≥ 0, n > 0
+    round_half_up(s · q / n) = (2·s·q + n) div (2·n)      for q ≥ 0, n > 0
 
-with ``s = 10^(digits+2)`` for percentages.  The integer floor division is
-computed as ``(a - pmod(a, b)) / b`` on DECIMAL(38,0), which is exact because
-the dividend is an exact multiple of the divisor; only the final scaling by
-``10^digits`` happens in DOUBLE, and that division is correctly rounded.
+with ``s = 10^(digits+2)`` for percentages.  ``div`` on BIGINT operands is
+exact integer division (truncation equals floor for non-negative operands);
+only the final scaling by ``10^digits`` happens in DOUBLE, and that division
+is correctly rounded.  With ANSI mode on, an overflow fails the job instead
+of wrapping; it would need counts above 10^13 at three decimals.
+
+Every function takes column names (or SQL expressions over columns) and
+returns one Column compiled from SQL text, so a table with dozens of rates
+costs one expression per rate to plan.
 """
 
 from __future__ import annotations
@@ -18,74 +23,76 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,0)"
 
+def _int(x: str) -> str:
+    return f"CAST(({x}) AS BIGINT)"
+
+
+def _half_up_sql(num: str, den: str, scale: int) -> str:
+    """SQL for round_half_up(scale · num / den) as BIGINT; NULL when den is NULL or 0."""
+    q, n = _int(num), _int(den)
+    return f"CASE WHEN {n} <> 0 THEN ({2 * scale} * {q} + {n}) DIV (2 * {n}) END"
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+
+def _percent_sql(num: str, den: str, digits: int) -> str:
+    unit = 10**digits
+    return f"CAST({_half_up_sql(num, den, 100 * unit)} AS DOUBLE) / {unit}D"
 
 
-def floor_div(a: Column, b: Column) -> Column:
-    """floor(a / b) for BIGINT a ≥ 0 and b > 0, exact at any magnitude."""
-    multiple = (a - F.pmod(a, b)).cast(_EXACT)
-    return (multiple / b.cast(_EXACT)).cast("bigint")
+def _hundredths_sql(rate: str) -> str:
+    return f"CAST(round(({rate}) * 100D) AS BIGINT)"
 
 
-def half_up_scaled(num: Column | str, den: Column | str, scale: int) -> Column:
+def half_up_scaled(num: str, den: str, scale: int) -> Column:
     """round_half_up(scale · num / den) as BIGINT; NULL when den is NULL or 0."""
-    q = _as_col(num).cast("bigint")
-    n = _as_col(den).cast("bigint")
-    a = F.lit(2 * scale).cast("bigint") * q + n
-    b = F.lit(2).cast("bigint") * n
-    return F.when(n != F.lit(0), floor_div(a, b))
+    return F.expr(_half_up_sql(num, den, scale))
 
 
-def percent(num: Column | str, den: Column | str, digits: int = 2) -> Column:
+def percent(num: str, den: str, digits: int = 2) -> Column:
     """100 · num / den rounded half up to ``digits`` decimals, as DOUBLE; NULL if den is 0."""
-    unit = 10**digits
-    return half_up_scaled(num, den, 100 * unit).cast("double") / F.lit(float(unit))
+    return F.expr(_percent_sql(num, den, digits))
 
 
-def percent_or_zero(num: Column | str, den: Column | str, digits: int = 2) -> Column:
+def percent_or_zero(num: str, den: str, digits: int = 2) -> Column:
     """:func:`percent`, but 0.0 when the denominator is 0 (the marts' convention)."""
-    return F.when(_as_col(den) == F.lit(0), F.lit(0.0)).otherwise(percent(num, den, digits))
+    return F.expr(f"CASE WHEN ({den}) = 0 THEN 0D ELSE {_percent_sql(num, den, digits)} END")
 
 
-def percent_or_null(num: Column | str, den: Column | str, digits: int = 2) -> Column:
+def percent_or_null(num: str, den: str, digits: int = 2) -> Column:
     """:func:`percent`, NULL when the denominator is 0 (the analyses' convention)."""
     return percent(num, den, digits)
 
 
-def unrounded_percent(num: Column | str, den: Column | str) -> Column:
+def unrounded_percent(num: str, den: str) -> Column:
     """100 · num / den as an unrounded DOUBLE; NULL when den is 0."""
-    n = _as_col(den).cast("double")
-    return F.when(n != F.lit(0.0), F.lit(100.0) * _as_col(num).cast("double") / n)
+    n = f"CAST(({den}) AS DOUBLE)"
+    return F.expr(f"CASE WHEN {n} <> 0D THEN 100D * CAST(({num}) AS DOUBLE) / {n} END")
 
 
-def mean_half_up(total: Column | str, count: Column | str, digits: int = 1) -> Column:
+def mean_half_up(total: str, count: str, digits: int = 1) -> Column:
     """sum / count rounded half up to ``digits`` decimals (for non-negative sums)."""
     unit = 10**digits
-    return half_up_scaled(total, count, unit).cast("double") / F.lit(float(unit))
+    return F.expr(f"CAST({_half_up_sql(total, count, unit)} AS DOUBLE) / {unit}D")
 
 
-def hundredths(rate: Column | str) -> Column:
+def hundredths(rate: str) -> Column:
     """A two-decimal rate as an exact BIGINT number of hundredths."""
-    return F.round(_as_col(rate) * F.lit(100.0)).cast("bigint")
+    return F.expr(_hundredths_sql(rate))
 
 
-def point_delta(current: Column | str, previous: Column | str) -> Column:
+def point_delta(current: str, previous: str) -> Column:
     """current − previous for two-decimal rates, exact to two decimals."""
-    return (hundredths(current) - hundredths(previous)).cast("double") / F.lit(100.0)
+    return F.expr(f"CAST({_hundredths_sql(current)} - {_hundredths_sql(previous)} AS DOUBLE) / 100D")
 
 
-def relative_change(current: Column | str, previous: Column | str, digits: int = 2) -> Column:
+def relative_change(current: str, previous: str, digits: int = 2) -> Column:
     """100 · (current − previous) / previous on two-decimal rates.
 
     Rounded half up in magnitude to ``digits`` decimals with the sign kept;
     NULL when previous is NULL or 0.
     """
-    cur, prev = hundredths(current), hundredths(previous)
-    delta = cur - prev
-    magnitude = half_up_scaled(F.abs(delta), prev, 100 * 10**digits)
-    signed = F.when(delta < F.lit(0), -magnitude).otherwise(magnitude)
-    return F.when(prev != F.lit(0), signed.cast("double") / F.lit(float(10**digits)))
+    cur, prev = _hundredths_sql(current), _hundredths_sql(previous)
+    delta = f"({cur} - {prev})"
+    magnitude = _half_up_sql(f"abs{delta}", prev, 100 * 10**digits)
+    signed = f"CASE WHEN {delta} < 0 THEN -({magnitude}) ELSE {magnitude} END"
+    return F.expr(f"CASE WHEN {prev} <> 0 THEN CAST({signed} AS DOUBLE) / {10**digits}D END")

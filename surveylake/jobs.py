@@ -35,7 +35,7 @@ from surveylake.model import MartSpec
 from surveylake.operators.aggregations import distinct_periods as _distinct_periods
 from surveylake.operators.aggregations import layer_summary, period_counts, rejection_audit as _rejection_audit
 from surveylake.plans import analysis, audits, insights
-from surveylake.plans.layers import age_is_valid, build_curated, build_raw, typed_codes
+from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, typed_codes
 from surveylake.plans.marts import build_mart
 from surveylake.plans.pipeline import (
     RAW_TABLE,
@@ -69,7 +69,8 @@ def raw_layer(spark: SparkSession, source: str) -> DataFrame:
 
 def curated_rows(spark: SparkSession, source: str) -> DataFrame:
     """Curated rows of every delivered period (lazy; nothing stored)."""
-    return build_curated(raw_layer(spark, source))
+    _, extracts = read_source_extracts(spark, source)
+    return curated_from_extracts(extracts)
 
 
 def _mart(spark: SparkSession, source: str, spec: MartSpec) -> DataFrame:

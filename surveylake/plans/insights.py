@@ -38,10 +38,10 @@ def _long(monthly: DataFrame, rates: Sequence[str]) -> DataFrame:
     return monthly.select("ano_mes", F.inline(F.array(*pairs)))
 
 
-def _classify(delta: Column, threshold: float, labels: tuple[str, str, str]) -> Column:
+def _classify(delta: str, threshold: float, labels: tuple[str, str, str]) -> Column:
     up, down, flat = labels
     h, t = hundredths(delta), F.lit(int(round(threshold * 100)))
-    return F.when(delta.isNull(), F.lit(None).cast("string")).when(h >= t, up).when(h <= -t, down).otherwise(flat)
+    return F.when(F.col(delta).isNull(), F.lit(None).cast("string")).when(h >= t, up).when(h <= -t, down).otherwise(flat)
 
 
 def indicator_trend_labels(
@@ -55,14 +55,14 @@ def indicator_trend_labels(
         F.max_by(F.struct(F.col("valor").alias("v"), F.col("_prev").alias("p")), F.col("ano_mes")).alias("_last")
     )
     wide = pivot_periods(long, ["_i", "indicador"], "valor", periods)
-    out = wide.join(last, ["_i", "indicador"]).withColumn("delta_pp", point_delta(F.col("_last.v"), F.col("_last.p")))
-    out = out.withColumn("tendencia", _classify(F.col("delta_pp"), threshold, ("rising", "falling", "stable")))
+    out = wide.join(last, ["_i", "indicador"]).withColumn("delta_pp", point_delta("_last.v", "_last.p"))
+    out = out.withColumn("tendencia", _classify("delta_pp", threshold, ("rising", "falling", "stable")))
     return out.orderBy("_i").select("indicador", *[f"pct_{p}" for p in periods], "delta_pp", "tendencia")
 
 
 def region_alerts(delta: DataFrame, red: float = 0.25) -> DataFrame:
     """Colours each region's change: green when it fell or held, yellow below ``red``, red at or above."""
-    h = hundredths(F.col("delta_pp"))
+    h = hundredths("delta_pp")
     alert = (
         F.when(F.col("delta_pp").isNull(), F.lit(None).cast("string"))
         .when(h <= F.lit(0), "green")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from surveylake.functions.codes import integer_code
+from surveylake.functions.codes import integer_code_sql, quote, sql_literal
 from surveylake.health_survey import HEALTH_SURVEY, NOT_INFORMED, PERIOD
 from surveylake.model import Survey
 from surveylake.operators.ordering import union_periods
@@ -41,29 +41,49 @@ def curated_schema(survey: Survey = HEALTH_SURVEY) -> StructType:
     return StructType(fields)
 
 
-def align_extract(df: DataFrame, period: str, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+def align_extract(
+    df: DataFrame, period: str, survey: Survey = HEALTH_SURVEY, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One month in the raw layout: the period first, then every raw column by name.
 
     Names match without regard to case; a column the month lacks (such as the
     three added in later layouts) is NULL.  Columns outside the raw layout are
-    not carried.
+    not carried.  ``columns`` narrows the layout to the columns a job reads.
     """
     present = {c.lower(): c for c in df.columns}
-    cols = [F.lit(period).cast("string").alias(PERIOD)]
-    for c in survey.raw_columns:
+    exprs = [f"CAST({sql_literal(period)} AS STRING) AS {quote(PERIOD)}"]
+    for c in columns or survey.raw_columns:
         src = present.get(c.lower())
-        cols.append(F.col(src).cast("string").alias(c) if src is not None else F.lit(None).cast("string").alias(c))
-    return df.select(*cols)
+        value = f"CAST({quote(src)} AS STRING)" if src is not None else "CAST(NULL AS STRING)"
+        exprs.append(f"{value} AS {quote(c)}")
+    return df.selectExpr(*exprs)
 
 
-def build_raw(extracts: Sequence[tuple[str, DataFrame]], survey: Survey = HEALTH_SURVEY) -> DataFrame:
+def build_raw(
+    extracts: Sequence[tuple[str, DataFrame]], survey: Survey = HEALTH_SURVEY, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Raw layer from (period, extract) pairs: tagged, aligned and appended by name.
 
     An empty delivery list is an error rather than an empty layer.
     """
     if not extracts:
         raise ValueError("no extract was delivered for any planned period; nothing to ingest")
-    return union_periods([align_extract(df, period, survey) for period, df in extracts])
+    return union_periods([align_extract(df, period, survey, columns) for period, df in extracts])
+
+
+def curated_from_extracts(extracts: Sequence[tuple[str, DataFrame]], survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """Curated rows straight from the extracts, as one lazy plan.
+
+    Only the mapped variables are aligned, so the plan stays narrow (21
+    columns per month instead of 149); the scans read the same columns
+    either way, but planning a narrow plan is much cheaper.  A variable the
+    extracts lack fails the job, as in :func:`typed_codes`.
+    """
+    present = {c.lower() for _, df in extracts for c in df.columns}
+    missing = [v.raw for v in survey.variables if v.raw.lower() not in present]
+    if missing:
+        raise ValueError(f"extracts lack variables needed for curation: {', '.join(missing)}")
+    return build_curated(build_raw(extracts, survey, [v.raw for v in survey.variables]), survey)
 
 
 def typed_codes(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
@@ -75,8 +95,8 @@ def typed_codes(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     if missing:
         raise ValueError(f"raw layer lacks variables needed for curation: {', '.join(missing)}")
     present = {c.lower(): c for c in raw.columns}
-    cols = [integer_code(F.col(present[v.raw.lower()])).alias(v.curated) for v in survey.variables]
-    return raw.select(*cols, F.col(present[PERIOD.lower()]).alias(PERIOD))
+    exprs = [f"{integer_code_sql(quote(present[v.raw.lower()]))} AS {quote(v.curated)}" for v in survey.variables]
+    return raw.selectExpr(*exprs, f"{quote(present[PERIOD.lower()])} AS {quote(PERIOD)}")
 
 
 def age_is_valid(survey: Survey = HEALTH_SURVEY) -> Column:
@@ -86,11 +106,14 @@ def age_is_valid(survey: Survey = HEALTH_SURVEY) -> Column:
 
 def label(typed: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     """Appends the codebook labels to typed codes, in curated column order."""
-    labelled = typed.select(
+    def labelled(name: str) -> Column:
+        expr = survey.labels[name]()
+        return F.coalesce(expr, F.lit(NOT_INFORMED)) if name in FILLED_LABELS else expr
+
+    return typed.select(
         *[F.col(c) for c in (*survey.code_columns, PERIOD)],
-        *[survey.labels[name]().alias(name) for name in survey.label_columns],
+        *[labelled(name).alias(name) for name in survey.label_columns],
     )
-    return labelled.fillna(NOT_INFORMED, subset=[c for c in FILLED_LABELS if c in survey.label_columns])
 
 
 def build_curated(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from surveylake.functions.rates import mean_half_up, percent_or_null, percent_or_zero
 from surveylake.health_survey import HEALTH_SURVEY, MARTS, PERIOD
 from surveylake.model import MartSpec, Survey
+from surveylake.sources.storage import shared_folder
 
 TOTAL = "total_pessoas"
 AGE_SUM = "_soma_idade"
@@ -126,6 +127,7 @@ def build_marts(
     all_columns = list(dict.fromkeys(c for g in grains for c in g))
     shared = aggregate_grains(curated, specs, survey)
     if checkpoint:
+        shared_folder(curated.sparkSession)
         shared = shared.checkpoint(eager=True)
     marts = {}
     for spec in specs:

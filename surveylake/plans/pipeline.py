@@ -36,7 +36,7 @@ from surveylake.plans.layers import (
 from surveylake.plans.marts import build_marts
 from surveylake.sources.catalog import ensure_database, register_table
 from surveylake.sources.extracts import read_source_extracts
-from surveylake.sources.storage import export_csv, read_layer, write_partitioned, write_table
+from surveylake.sources.storage import export_csv, read_layer, shared_folder, write_partitioned, write_table
 
 RAW_TABLE = "raw_survey"
 CURATED_TABLE = "curated_survey"
@@ -88,13 +88,7 @@ def new_lake(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Lake:
     folder); each call gets its own sub-folder so concurrent runs never share
     files.
     """
-    base = (
-        spark.conf.get(LAKE_SETTING, None)
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-    )
-    if not base:
-        raise ValueError(f"set {LAKE_SETTING} or spark.checkpoint.dir to a shared folder for the stored layers")
+    base = spark.conf.get(LAKE_SETTING, None) or shared_folder(spark)
     return Lake(f"{base.rstrip('/')}/surveylake-{uuid.uuid4().hex[:12]}", database)
 
 

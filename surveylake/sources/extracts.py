@@ -35,14 +35,20 @@ def read_manifest(spark: SparkSession, folder: str, name: str = "extract_manifes
     return spark.read.parquet(table_path(folder, name))
 
 
-def manifest_deliveries(manifest: DataFrame) -> list[Delivery]:
-    """Manifest rows in period order.
+def manifest_deliveries(manifest: DataFrame, delivered_only: bool = True) -> list[Delivery]:
+    """Manifest rows in period order; by default only months whose extract has arrived.
 
-    The manifest holds one row per planned month, so it is bounded by the
+    A month planned but never delivered has no ``delivered_at``; it is left out
+    here (so no scan of a path that cannot exist is attempted) but stays in
+    the manifest, where period counts still show it with zero rows.  The
+    manifest holds one row per planned month, so it is bounded by the
     calendar, never by the data; reading it on the driver is planning metadata.
     """
-    rows = manifest.select("ano_mes", "source_table").orderBy("ano_mes").collect()
-    return [Delivery(str(r["ano_mes"]), str(r["source_table"])) for r in rows]
+    rows = manifest
+    if delivered_only and "delivered_at" in manifest.columns:
+        rows = rows.where(F.col("delivered_at").isNotNull())
+    collected = rows.select("ano_mes", "source_table").orderBy("ano_mes").collect()
+    return [Delivery(str(r["ano_mes"]), str(r["source_table"])) for r in collected]
 
 
 def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -9,6 +9,7 @@ by the number of respondents) and are replaced whole.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,3 +108,23 @@ def export_csv_per_group(df: DataFrame, path: str, by: str, order: Sequence[str]
         .partitionBy(folder)
         .csv(path)
     )
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor can reach: the session's checkpoint directory.
+
+    It is read from ``spark.checkpoint.dir`` (or the directory already set on
+    the context), and also becomes the context's checkpoint directory so that
+    ``checkpoint()`` writes there.  Only a local-mode session, whose executors
+    share the driver's disk, gets a fresh temporary folder when none is set;
+    a cluster session without one is refused.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="surveylake-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
