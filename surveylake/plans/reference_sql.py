@@ -644,6 +644,13 @@ SELECT uf, nome_uf, regiao,
 FROM spec_indicadores_regionais GROUP BY uf, nome_uf, regiao ORDER BY regiao, nome_uf, uf NULLS FIRST
 """
 
+# Each stored mart, read whole.
+SYMPTOMS_BY_PROFILE_MART = "SELECT * FROM spec_sintomas_por_perfil"
+CARE_SEEKING_MART = "SELECT * FROM spec_busca_atendimento"
+ECONOMIC_IMPACT_MART = "SELECT * FROM spec_impacto_economico"
+BEHAVIOUR_MART = "SELECT * FROM spec_comportamento_pandemia"
+REGIONAL_MART = "SELECT * FROM spec_indicadores_regionais"
+
 # Result of each job, as a final statement over the layer and mart CTEs.
 STATEMENTS = {
     "mart_row_counts": MART_ROW_COUNTS,
@@ -698,12 +705,12 @@ STATEMENTS = {
 }
 STATEMENTS.update(
     {
-        "mart_symptoms_by_profile": "SELECT * FROM spec_sintomas_por_perfil",
-        "mart_care_seeking": "SELECT * FROM spec_busca_atendimento",
-        "mart_economic_impact": "SELECT * FROM spec_impacto_economico",
-        "mart_behaviour": "SELECT * FROM spec_comportamento_pandemia",
-        "mart_regional": "SELECT * FROM spec_indicadores_regionais",
-        "mart_monthly": "SELECT * FROM spec_evolucao_mensal ORDER BY ano_mes",
+        "mart_symptoms_by_profile": SYMPTOMS_BY_PROFILE_MART,
+        "mart_care_seeking": CARE_SEEKING_MART,
+        "mart_economic_impact": ECONOMIC_IMPACT_MART,
+        "mart_behaviour": BEHAVIOUR_MART,
+        "mart_regional": REGIONAL_MART,
+        "mart_monthly": MONTHLY_MART,
     }
 )
 
