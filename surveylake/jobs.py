@@ -34,7 +34,7 @@ from surveylake.health_survey import (
 from surveylake.model import MartSpec
 from surveylake.operators.aggregations import distinct_periods as _distinct_periods
 from surveylake.operators.aggregations import layer_summary, period_counts, rejection_audit as _rejection_audit
-from surveylake.plans import analysis, audits, insights
+from surveylake.plans import analysis, audits, insights, panel
 from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, typed_codes
 from surveylake.plans.marts import build_mart
 from surveylake.plans.pipeline import (
@@ -430,6 +430,24 @@ def regional_rollup_check(spark: SparkSession, source: str) -> DataFrame:
     return audits.regional_rollup_check(marts[REGIONAL.table], marts[MONTHLY.table])
 
 
+# --- respondent panel ---------------------------------------------------------------------------
+
+
+def _person_months(spark: SparkSession, source: str) -> DataFrame:
+    _, extracts = read_source_extracts(spark, source)
+    return panel.person_months(build_raw(extracts, columns=panel.panel_raw_columns()))
+
+
+def respondent_panel(spark: SparkSession, source: str) -> DataFrame:
+    """People seen again in a later month: how their symptom and work states changed between interviews."""
+    return panel.respondent_transitions(_person_months(spark, source))
+
+
+def panel_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """Per month: people interviewed, and how many of them were already interviewed in an earlier month."""
+    return panel.panel_overlap(_person_months(spark, source))
+
+
 # --- the whole statement set over registered marts -----------------------------------------------
 
 

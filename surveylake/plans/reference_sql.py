@@ -644,6 +644,66 @@ SELECT uf, nome_uf, regiao,
 FROM spec_indicadores_regionais GROUP BY uf, nome_uf, regiao ORDER BY regiao, nome_uf, uf NULLS FIRST
 """
 
+# Respondent panel: one row per person (trimmed key texts) and period among rows with a valid age,
+# then each person's previous loaded month by LAG.
+_PERSON_KEY = "upa, v1008, a001, a001b1, a001b2, a001b3, a003"
+_PANEL_SYMPTOMATIC = " OR ".join(
+    f"coalesce(CAST(trim({c}) AS INT) = 1, false)" for c in ("b0011", "b0012", "b0013", "b0014", "b00111")
+)
+PERSON_MONTHS = f"""
+person_months AS (
+  SELECT ano_mes, trim(upa) AS upa, trim(v1008) AS v1008, trim(a001) AS a001, trim(a001b1) AS a001b1,
+    trim(a001b2) AS a001b2, trim(a001b3) AS a001b3, trim(a003) AS a003,
+    bool_or({_PANEL_SYMPTOMATIC}) AS sintomatico, min(CAST(trim(c001) AS INT)) AS trabalhou
+  FROM raw_survey WHERE CAST(trim(a002) AS INT) >= 0
+  GROUP BY ano_mes, trim(upa), trim(v1008), trim(a001), trim(a001b1), trim(a001b2), trim(a001b3), trim(a003)
+),
+panel AS (
+  SELECT *, lag(ano_mes) OVER w AS ano_mes_anterior, lag(sintomatico) OVER w AS sintomatico_antes,
+    lag(trabalhou) OVER w AS trabalhou_antes
+  FROM person_months WINDOW w AS (PARTITION BY {_PERSON_KEY} ORDER BY ano_mes)
+)"""
+
+
+def _yes_no_label(code: str) -> str:
+    return (
+        f"CASE {code} WHEN 1 THEN 'Sim' WHEN 2 THEN 'Não' WHEN 3 THEN 'Não sabe' WHEN 9 THEN 'Ignorado' "
+        "ELSE 'Não aplicável' END"
+    )
+
+
+_PRIOR_STATE = "sum(pessoas) OVER (PARTITION BY ano_mes_anterior, ano_mes, indicador, estado_anterior)"
+RESPONDENT_PANEL = f"""
+WITH {PERSON_MONTHS},
+moves AS (
+  SELECT ano_mes_anterior, ano_mes, 'sintomatico' AS indicador,
+    CASE WHEN sintomatico_antes THEN 'Sim' ELSE 'Não' END AS estado_anterior,
+    CASE WHEN sintomatico THEN 'Sim' ELSE 'Não' END AS estado_atual
+  FROM panel WHERE ano_mes_anterior IS NOT NULL
+  UNION ALL
+  SELECT ano_mes_anterior, ano_mes, 'trabalhou', {_yes_no_label("trabalhou_antes")}, {_yes_no_label("trabalhou")}
+  FROM panel WHERE ano_mes_anterior IS NOT NULL
+),
+counted AS (
+  SELECT ano_mes_anterior, ano_mes, indicador, estado_anterior, estado_atual, count(*) AS pessoas
+  FROM moves GROUP BY ALL
+)
+SELECT ano_mes_anterior, ano_mes, indicador, estado_anterior, estado_atual, pessoas,
+  {_share("pessoas", _PRIOR_STATE)} AS pct_do_estado_anterior
+FROM counted ORDER BY ano_mes_anterior, ano_mes, indicador, estado_anterior, estado_atual
+"""
+
+PANEL_OVERLAP = f"""
+WITH {PERSON_MONTHS},
+counted AS (
+  SELECT ano_mes, count(*) AS pessoas, count(*) FILTER (WHERE ano_mes_anterior IS NOT NULL) AS pessoas_retornando
+  FROM panel GROUP BY ano_mes
+)
+SELECT ano_mes, pessoas, pessoas_retornando, pessoas - pessoas_retornando AS pessoas_novas,
+  {_share("pessoas_retornando", "pessoas")} AS pct_retornando
+FROM counted ORDER BY ano_mes
+"""
+
 # Each stored mart, read whole.
 SYMPTOMS_BY_PROFILE_MART = "SELECT * FROM spec_sintomas_por_perfil"
 CARE_SEEKING_MART = "SELECT * FROM spec_busca_atendimento"
@@ -702,6 +762,8 @@ STATEMENTS = {
     "vulnerable_states": VULNERABLE_STATES,
     "behaviour_trend": BEHAVIOUR_TREND,
     "state_symptom_pivot": STATE_SYMPTOM_PIVOT,
+    "respondent_panel": RESPONDENT_PANEL,
+    "panel_overlap": PANEL_OVERLAP,
 }
 STATEMENTS.update(
     {
