@@ -455,7 +455,7 @@ def analysis_report(spark: SparkSession, source: str, lake: Lake | None = None)
     """Runs every analysis statement over the registered mart tables as one job.
 
     Builds and registers the layers first when no lake is given.  Returns one
-    row per statement: its name, its row count and its rows as a JSON array.
+    row per result row: the statement's name, its place in the set and the row as JSON.
     """
     if lake is None:
         lake = new_lake(spark)

@@ -302,26 +302,25 @@ MART_TABLES = (
 
 
 def analysis_report(spark: SparkSession, database: str) -> DataFrame:
-    """All statements over ``database``'s mart tables, stacked as (consulta, linhas, resultado).
+    """All statements over ``database``'s mart tables, stacked as (consulta, ordem, resultado).
 
-    Each statement's result is small (bounded by the code lists), so its rows
-    are folded into one JSON array in statement order; all statements run as
-    one Spark job over the registered tables.
+    One output row per result row: ``consulta`` names the statement, ``ordem``
+    is its place in the statement set and ``resultado`` the row as JSON.  Rows
+    keep each statement's own order; no statement's result is gathered into
+    one task or one value, and all statements run as one Spark job.
     """
     marts = {t: spark.table(f"`{database}`.`{t}`") for t in MART_TABLES}
-    parts = [list_marts(spark, database).select(F.to_json(F.struct("tableName")).alias("_row")).transform(
-        lambda df: _fold("list_marts", df, 0)
-    )]
+    parts = [_tag("list_marts", list_marts(spark, database), 0)]
     for i, (name, df) in enumerate(statements(marts).items(), start=1):
-        parts.append(_fold(name, df.select(F.to_json(F.struct(*df.columns)).alias("_row")), i))
-    return union_all(parts).orderBy("_i").drop("_i")
+        parts.append(_tag(name, df, i))
+    return union_all(parts).orderBy("ordem", "_n").drop("_n")
 
 
-def _fold(name: str, rows: DataFrame, i: int) -> DataFrame:
-    indexed = rows.withColumn("_n", F.monotonically_increasing_id()).coalesce(1)
-    return indexed.agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.concat(
-            F.lit("["), F.concat_ws(",", F.transform(F.array_sort(F.collect_list(F.struct("_n", "_row"))), lambda s: s["_row"])), F.lit("]")
-        ).alias("resultado"),
-    ).select(F.lit(name).alias("consulta"), "linhas", "resultado", F.lit(i).alias("_i"))
+def _tag(name: str, rows: DataFrame, i: int) -> DataFrame:
+    """A statement's rows as JSON, tagged with its name and place; ``_n`` keeps the statement's row order."""
+    return rows.select(
+        F.lit(name).alias("consulta"),
+        F.lit(i).alias("ordem"),
+        F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("resultado"),
+        F.monotonically_increasing_id().alias("_n"),
+    )

@@ -67,3 +67,17 @@ def test_preview_takes_first_rows_per_period(spark, sf0001, lake):
     preview = jobs.curated_preview(spark, sf0001, n=5, lake=lake)
     assert preview.groupBy("ano_mes").count().agg(F.max("count")).first()[0] == 5
     assert len(glob.glob(f"{lake.preview}/*/part-*.csv")) == 3
+
+
+def test_analysis_report_keeps_every_statement_whole_and_in_order(spark, sf0001, lake):
+    import json
+
+    from surveylake.plans.analysis import MART_TABLES, analysis_report, statements
+
+    pipeline.run_all_layers(spark, sf0001, lake)
+    report = analysis_report(spark, lake.database).collect()
+    marts = {t: spark.table(f"`{lake.database}`.`{t}`") for t in MART_TABLES}
+    expected = [("list_marts", 0, r.asDict()) for r in list_marts(spark, lake.database).collect()]
+    for i, (name, df) in enumerate(statements(marts).items(), start=1):
+        expected += [(name, i, r.asDict()) for r in df.collect()]
+    assert [(r.consulta, r.ordem, json.loads(r.resultado)) for r in report] == expected
