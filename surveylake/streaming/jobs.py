@@ -28,6 +28,10 @@ from surveylake.sources.storage import write_table
 
 log = logging.getLogger("surveylake")
 
+# Largest delivery list joined by broadcast: one row per planned month, so a century of months fits
+# many times over; a longer list is joined by a shuffle instead.
+BROADCAST_MANIFEST_ROWS = 10_000
+
 
 def start_curation_stream(
     spark: SparkSession, lake: Lake, survey: Survey = HEALTH_SURVEY, available_now: bool = True
@@ -94,7 +98,8 @@ def start_monthly_mart_stream(
     """Streams the manifest's extracts into a mart kept in the state store and republished per batch.
 
     Each landed file is tied to its period through the delivery manifest
-    (a broadcast join: the manifest has one row per planned month), curated as
+    (a broadcast join while the manifest, one row per planned month, stays
+    under :data:`BROADCAST_MANIFEST_ROWS`; a shuffle join beyond), curated as
     in the batch layer, and folded into per-period count buffers.  Rates are
     derived from the complete buffers when the mart is published.
     """
@@ -106,7 +111,10 @@ def start_monthly_mart_stream(
         .parquet(source)
     )
     with_source = stream.withColumn("source_table", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.parquet$", 1))
-    periods = F.broadcast(manifest.select("source_table", F.col("ano_mes").cast("string").alias(PERIOD)))
+    delivered = manifest.where(F.col("source_table").isin(names))
+    periods = delivered.select("source_table", F.col("ano_mes").cast("string").alias(PERIOD))
+    if len(names) <= BROADCAST_MANIFEST_ROWS:
+        periods = F.broadcast(periods)
     tagged = with_source.join(periods, "source_table")
     typed = typed_codes(tagged, survey).where(age_is_valid(survey))
     buffers = typed.groupBy(*grouping_columns(spec, survey)).agg(*mart_aggregates([spec], survey))
