@@ -12,6 +12,7 @@ with a processing-time trigger instead.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,22 +98,20 @@ def start_monthly_mart_stream(
 ) -> StreamingQuery:
     """Streams the manifest's extracts into a mart kept in the state store and republished per batch.
 
-    Each landed file is tied to its period through the delivery manifest
-    (a broadcast join while the manifest, one row per planned month, stays
-    under :data:`BROADCAST_MANIFEST_ROWS`; a shuffle join beyond), curated as
-    in the batch layer, and folded into per-period count buffers.  Rates are
-    derived from the complete buffers when the mart is published.
+    The stream watches the path of every planned extract (``<source>/<table>.parquet``,
+    a single file or a folder of part files), so a planned month whose
+    extract lands later is picked up by the running query.  Each file is tied
+    to its period through the delivery manifest (a broadcast join while the
+    manifest, one row per planned month, stays under
+    :data:`BROADCAST_MANIFEST_ROWS`; a shuffle join beyond), curated as in the
+    batch layer, and folded into per-period count buffers.  Rates are derived
+    from the complete buffers when the mart is published.
     """
     manifest = read_manifest(spark, source)
-    names = [d.source for d in manifest_deliveries(manifest)]
-    stream = (
-        spark.readStream.schema(extract_schema(survey))
-        .option("pathGlobFilter", "{" + ",".join(f"{n}.parquet" for n in names) + "}")
-        .parquet(source)
-    )
-    with_source = stream.withColumn("source_table", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.parquet$", 1))
-    delivered = manifest.where(F.col("source_table").isin(names))
-    periods = delivered.select("source_table", F.col("ano_mes").cast("string").alias(PERIOD))
+    names = sorted({d.source for d in manifest_deliveries(manifest, delivered_only=False)})
+    stream = spark.readStream.schema(extract_schema(survey)).parquet(planned_extracts_glob(source, names))
+    with_source = stream.withColumn("source_table", table_of_file(F.col("_metadata.file_path")))
+    periods = manifest.select("source_table", F.col("ano_mes").cast("string").alias(PERIOD))
     if len(names) <= BROADCAST_MANIFEST_ROWS:
         periods = F.broadcast(periods)
     tagged = with_source.join(periods, "source_table")
@@ -132,6 +131,25 @@ def start_monthly_mart_stream(
     return writer.start()
 
 
+def planned_extracts_glob(source: str, names: list[str]) -> str:
+    """One path pattern matching every planned extract table under ``source``.
+
+    Table names are plain identifiers, so they can stand in a glob unescaped;
+    anything else is refused rather than read as a pattern.
+    """
+    bad = [n for n in names if not re.fullmatch(r"[A-Za-z0-9_.-]+", n)]
+    if bad or not names:
+        raise ValueError(f"extract table names must be plain identifiers: {bad or names}")
+    return f"{source.rstrip('/')}/{{{','.join(names)}}}.parquet"
+
+
+def table_of_file(path: F.Column) -> F.Column:
+    """The table a data file belongs to: ``<table>.parquet`` itself, or the folder ``<table>.parquet/`` holding it."""
+    in_folder = F.regexp_extract(path, r"/([^/]+)\.parquet/", 1)
+    single = F.regexp_extract(path, r"/([^/]+)\.parquet$", 1)
+    return F.when(in_folder != "", in_folder).otherwise(single)
+
+
 def monthly_mart_stream(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
     """Maintains the monthly mart from the extracts as a stream; returns the published mart."""
     lake = lake or new_lake(spark)

@@ -40,3 +40,32 @@ def test_monthly_stream_picks_up_a_late_extract(spark, sf0001, lake, tmp_path):
     start_monthly_mart_stream(spark, str(landing), lake).awaitTermination()
     published = pipeline.read_mart(spark, lake, MONTHLY)
     assert rows(published) == rows(build_mart(jobs.curated_rows(spark, sf0001), MONTHLY))
+
+
+def test_monthly_stream_reads_extracts_stored_as_folders(spark, sf0001, lake, tmp_path):
+    landing = tmp_path / "landing"
+    shutil.copytree(sf0001, landing, ignore=lambda d, names: [n for n in names if not n.startswith("extract_")])
+    for name in ("extract_202009", "extract_202010", "extract_202011"):
+        (landing / f"{name}.parquet").unlink()
+    for name in ("extract_202009", "extract_202010"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(str(landing / f"{name}.parquet"))
+    start_monthly_mart_stream(spark, str(landing), lake).awaitTermination()
+    assert sorted(r.ano_mes for r in pipeline.read_mart(spark, lake, MONTHLY).collect()) == ["202009", "202010"]
+    spark.read.parquet(f"{sf0001}/extract_202011.parquet").repartition(2).write.parquet(str(landing / "extract_202011.parquet"))
+    start_monthly_mart_stream(spark, str(landing), lake).awaitTermination()
+    published = pipeline.read_mart(spark, lake, MONTHLY)
+    assert rows(published) == rows(build_mart(jobs.curated_rows(spark, sf0001), MONTHLY))
+
+
+def test_table_of_file_handles_single_files_and_folders(spark):
+    from pyspark.sql import functions as F
+
+    from surveylake.streaming.jobs import table_of_file
+
+    paths = [
+        "file:/lake/in/extract_202009.parquet",
+        "file:/lake/in/extract_202010.parquet/part-00000-1.snappy.parquet",
+        "s3a://bucket/in/extract_202011.parquet/uf=35/part-00001.parquet",
+    ]
+    got = spark.createDataFrame([(p,) for p in paths], "p string").select(table_of_file(F.col("p"))).collect()
+    assert [r[0] for r in got] == ["extract_202009", "extract_202010", "extract_202011"]
