@@ -33,9 +33,17 @@ log = logging.getLogger("surveylake")
 # many times over; a longer list is joined by a shuffle instead.
 BROADCAST_MANIFEST_ROWS = 10_000
 
+# Files taken per micro-batch: progress is committed batch by batch, so a stop or a lost executor
+# repeats at most one batch of a large backlog instead of all of it.
+FILES_PER_BATCH = 1000
+
 
 def start_curation_stream(
-    spark: SparkSession, lake: Lake, survey: Survey = HEALTH_SURVEY, available_now: bool = True
+    spark: SparkSession,
+    lake: Lake,
+    survey: Survey = HEALTH_SURVEY,
+    available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Streams the stored raw layer into the curated layer, plus a running filter audit.
 
@@ -44,7 +52,7 @@ def start_curation_stream(
     age filter in its state store and republishes them after each batch to
     ``<lake>/_audit/curation``.
     """
-    raw = spark.readStream.schema(raw_schema(survey)).parquet(lake.raw)
+    raw = spark.readStream.schema(raw_schema(survey)).option("maxFilesPerTrigger", files_per_batch).parquet(lake.raw)
     curated = build_curated(raw, survey)
     writer = (
         curated.writeStream.format("parquet")
@@ -95,6 +103,7 @@ def start_monthly_mart_stream(
     spec: MartSpec = MONTHLY,
     survey: Survey = HEALTH_SURVEY,
     available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Streams the manifest's extracts into a mart kept in the state store and republished per batch.
 
@@ -109,7 +118,11 @@ def start_monthly_mart_stream(
     """
     manifest = read_manifest(spark, source)
     names = sorted({d.source for d in manifest_deliveries(manifest, delivered_only=False)})
-    stream = spark.readStream.schema(extract_schema(survey)).parquet(planned_extracts_glob(source, names))
+    stream = (
+        spark.readStream.schema(extract_schema(survey))
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(planned_extracts_glob(source, names))
+    )
     with_source = stream.withColumn("source_table", table_of_file(F.col("_metadata.file_path")))
     periods = manifest.select("source_table", F.col("ano_mes").cast("string").alias(PERIOD))
     if len(names) <= BROADCAST_MANIFEST_ROWS:

@@ -49,10 +49,12 @@ def test_monthly_stream_reads_extracts_stored_as_folders(spark, sf0001, lake, tm
         (landing / f"{name}.parquet").unlink()
     for name in ("extract_202009", "extract_202010"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(str(landing / f"{name}.parquet"))
-    start_monthly_mart_stream(spark, str(landing), lake).awaitTermination()
+    first = start_monthly_mart_stream(spark, str(landing), lake, files_per_batch=2)
+    first.awaitTermination()
+    assert len(first.recentProgress) >= 3
     assert sorted(r.ano_mes for r in pipeline.read_mart(spark, lake, MONTHLY).collect()) == ["202009", "202010"]
     spark.read.parquet(f"{sf0001}/extract_202011.parquet").repartition(2).write.parquet(str(landing / "extract_202011.parquet"))
-    start_monthly_mart_stream(spark, str(landing), lake).awaitTermination()
+    start_monthly_mart_stream(spark, str(landing), lake, files_per_batch=1).awaitTermination()
     published = pipeline.read_mart(spark, lake, MONTHLY)
     assert rows(published) == rows(build_mart(jobs.curated_rows(spark, sf0001), MONTHLY))
 
