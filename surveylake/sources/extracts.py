@@ -42,13 +42,15 @@ def manifest_deliveries(manifest: DataFrame, delivered_only: bool = True) -> lis
     here (so no scan of a path that cannot exist is attempted) but stays in
     the manifest, where period counts still show it with zero rows.  The
     manifest holds one row per planned month, so it is bounded by the
-    calendar, never by the data; reading it on the driver is planning metadata.
+    calendar, never by the data; reading it on the driver is planning metadata,
+    and it is ordered there too (a cluster sort would cost a sampling job).
     """
     rows = manifest
     if delivered_only and "delivered_at" in manifest.columns:
         rows = rows.where(F.col("delivered_at").isNotNull())
-    collected = rows.select("ano_mes", "source_table").orderBy("ano_mes").collect()
-    return [Delivery(str(r["ano_mes"]), str(r["source_table"])) for r in collected]
+    collected = rows.select("ano_mes", "source_table").collect()
+    deliveries = [Delivery(str(r["ano_mes"]), str(r["source_table"])) for r in collected]
+    return sorted(deliveries, key=lambda d: (d.period, d.source))
 
 
 def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
