@@ -96,3 +96,24 @@ def relative_change(current: str, previous: str, digits: int = 2) -> Column:
     magnitude = _half_up_sql(f"abs{delta}", prev, 100 * 10**digits)
     signed = f"CASE WHEN {delta} < 0 THEN -({magnitude}) ELSE {magnitude} END"
     return F.expr(f"CASE WHEN {prev} <> 0 THEN CAST({signed} AS DOUBLE) / {10**digits}D END")
+
+
+def _units_sql(x: str) -> str:
+    return f"CAST(({x}) AS DECIMAL(38,0))"
+
+
+def weighted_percent(num_units: str, den_units: str, digits: int = 2) -> Column:
+    """100 · num / den for sums of weights held as whole units, rounded half up exactly; NULL if den is 0.
+
+    The sums are DECIMAL(38,0) (a weight with 8 decimals times 10^8), so they
+    never overflow where BIGINT would, and the half-up step is the same
+    integer formula as :func:`percent`.
+    """
+    q, n = _units_sql(num_units), _units_sql(den_units)
+    scale = 2 * 100 * 10**digits
+    return F.expr(f"CASE WHEN {n} <> 0 THEN CAST(({scale} * {q} + {n}) DIV (2 * {n}) AS DOUBLE) / {10**digits}D END")
+
+
+def round_units(units: str, unit: int) -> Column:
+    """A non-negative sum held in ``1/unit`` parts, rounded half up to a whole number (BIGINT)."""
+    return F.expr(f"(2 * {_units_sql(units)} + {unit}) DIV {2 * unit}")

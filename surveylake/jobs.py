@@ -34,7 +34,7 @@ from surveylake.health_survey import (
 from surveylake.model import MartSpec
 from surveylake.operators.aggregations import distinct_periods as _distinct_periods
 from surveylake.operators.aggregations import layer_summary, period_counts, rejection_audit as _rejection_audit
-from surveylake.plans import analysis, audits, insights, panel
+from surveylake.plans import analysis, audits, estimates, insights, panel
 from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, typed_codes
 from surveylake.plans.marts import build_mart
 from surveylake.plans.pipeline import (
@@ -448,6 +448,16 @@ def panel_overlap(spark: SparkSession, source: str) -> DataFrame:
     return panel.panel_overlap(_person_months(spark, source))
 
 
+# --- population estimates -----------------------------------------------------------------------
+
+
+def weighted_monthly_estimates(spark: SparkSession, source: str) -> DataFrame:
+    """Per month and indicator: the sample count and rate beside the population estimate weighted by v1032."""
+    _, extracts = read_source_extracts(spark, source)
+    columns = [*(v.raw for v in HEALTH_SURVEY.variables), estimates.WEIGHT]
+    return estimates.monthly_estimates(estimates.weighted_rows(build_raw(extracts, columns=columns)))
+
+
 # --- the whole statement set over registered marts -----------------------------------------------
 
 

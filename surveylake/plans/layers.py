@@ -86,8 +86,8 @@ def curated_from_extracts(extracts: Sequence[tuple[str, DataFrame]], survey: Sur
     return build_curated(build_raw(extracts, survey, [v.raw for v in survey.variables]), survey)
 
 
-def typed_codes(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
-    """The mapped variables renamed and cast to INT, plus the period.
+def typed_codes(raw: DataFrame, survey: Survey = HEALTH_SURVEY, keep: Sequence[str] = ()) -> DataFrame:
+    """The mapped variables renamed and cast to INT, plus the period and any ``keep`` columns as they are.
 
     Fails early, naming them, when any mapped variable is absent.
     """
@@ -96,7 +96,8 @@ def typed_codes(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
         raise ValueError(f"raw layer lacks variables needed for curation: {', '.join(missing)}")
     present = {c.lower(): c for c in raw.columns}
     exprs = [f"{integer_code_sql(quote(present[v.raw.lower()]))} AS {quote(v.curated)}" for v in survey.variables]
-    return raw.selectExpr(*exprs, f"{quote(present[PERIOD.lower()])} AS {quote(PERIOD)}")
+    kept = [f"{quote(present[c.lower()])} AS {quote(c)}" for c in keep]
+    return raw.selectExpr(*exprs, f"{quote(present[PERIOD.lower()])} AS {quote(PERIOD)}", *kept)
 
 
 def age_is_valid(survey: Survey = HEALTH_SURVEY) -> Column:

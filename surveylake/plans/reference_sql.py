@@ -704,6 +704,50 @@ SELECT ano_mes, pessoas, pessoas_retornando, pessoas - pessoas_retornando AS pes
 FROM counted ORDER BY ano_mes
 """
 
+# Population estimates: per month and indicator, the sample count and rate beside the sum of the design
+# weight v1032 (8 decimals, summed exactly as whole units of 10^-8) over the same curated rows.
+_ESTIMATE_CONDITIONS = (
+    ("sintomaticos", " OR ".join(f"coalesce(CAST(trim({c}) AS INT) = 1, false)" for c in ("b0011", "b0012", "b0013", "b0014", "b00111"))),
+    ("febre", "CAST(trim(b0011) AS INT) = 1"),
+    ("tosse", "CAST(trim(b0012) AS INT) = 1"),
+    ("dor_garganta", "CAST(trim(b0013) AS INT) = 1"),
+    ("dificuldade_respirar", "CAST(trim(b0014) AS INT) = 1"),
+    ("perda_cheiro_sabor", "CAST(trim(b00111) AS INT) = 1"),
+    ("procurou_saude", "CAST(trim(b002) AS INT) = 1"),
+    ("internados", "CAST(trim(b006) AS INT) = 1"),
+    ("plano_saude", "CAST(trim(b011) AS INT) = 1"),
+    ("trabalhou", "CAST(trim(c001) AS INT) = 1"),
+    ("remoto", "CAST(trim(c011a) AS INT) = 1"),
+    ("bolsa_familia", "CAST(trim(d0021) AS INT) = 1"),
+    ("auxilio", "CAST(trim(e001) AS INT) = 1"),
+    ("ficou_em_casa", "CAST(trim(b005) AS INT) = 1"),
+    ("reduziu_contato", "CAST(trim(b005) AS INT) = 2"),
+    ("vida_normal", "CAST(trim(b005) AS INT) = 3"),
+)
+WEIGHTED_MONTHLY_ESTIMATES = (
+    "WITH weighted AS (SELECT ano_mes, CAST(CAST(trim(v1032) AS DECIMAL(20,8)) * 100000000 AS HUGEINT) AS peso, "
+    + ", ".join(f"coalesce({cond}, false) AS c{i}" for i, (_, cond) in enumerate(_ESTIMATE_CONDITIONS))
+    + " FROM raw_survey WHERE CAST(trim(a002) AS INT) >= 0),\n"
+    + "per_month AS (SELECT ano_mes, count(*) AS n, coalesce(sum(peso), 0) AS pop, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE c{i}) AS q{i}, coalesce(sum(peso) FILTER (WHERE c{i}), 0) AS w{i}"
+        for i in range(len(_ESTIMATE_CONDITIONS))
+    )
+    + " FROM weighted GROUP BY ano_mes)\n"
+    + "SELECT ano_mes, mes_desc, indicador, pessoas_amostra, qtd_amostra, pct_amostra, populacao_estimada, estimativa, "
+    + "pct_estimado FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {i} AS i, ano_mes, CASE ano_mes WHEN '202009' THEN 'Setembro/2020' WHEN '202010' THEN 'Outubro/2020' "
+        f"WHEN '202011' THEN 'Novembro/2020' ELSE 'Desconhecido' END AS mes_desc, '{name}' AS indicador, "
+        f"CAST(n AS BIGINT) AS pessoas_amostra, CAST(q{i} AS BIGINT) AS qtd_amostra, {_share(f'q{i}', 'n')} AS pct_amostra, "
+        f"CAST((2 * pop + 100000000) // 200000000 AS BIGINT) AS populacao_estimada, "
+        f"CAST((2 * w{i} + 100000000) // 200000000 AS BIGINT) AS estimativa, {_share(f'w{i}', 'pop')} AS pct_estimado "
+        "FROM per_month"
+        for i, (name, _) in enumerate(_ESTIMATE_CONDITIONS)
+    )
+    + "\n) ORDER BY ano_mes, i"
+)
+
 # Each stored mart, read whole.
 SYMPTOMS_BY_PROFILE_MART = "SELECT * FROM spec_sintomas_por_perfil"
 CARE_SEEKING_MART = "SELECT * FROM spec_busca_atendimento"
@@ -764,6 +808,7 @@ STATEMENTS = {
     "state_symptom_pivot": STATE_SYMPTOM_PIVOT,
     "respondent_panel": RESPONDENT_PANEL,
     "panel_overlap": PANEL_OVERLAP,
+    "weighted_monthly_estimates": WEIGHTED_MONTHLY_ESTIMATES,
 }
 STATEMENTS.update(
     {
