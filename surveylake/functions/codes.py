@@ -8,39 +8,64 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.model import CodeList
 
 
-def integer_code(raw: Column) -> Column:
-    """Raw answer text → INT: blanks trimmed, leading zeros ignored (``'036 '`` → 36).
+def _integer_text_sql(trimmed: str) -> str:
+    """SQL: trimmed text is an optional minus sign and ASCII digits that fit an INT.
 
-    Uses the session's cast semantics: with ANSI mode on (the default), text
-    that is not an integer fails the job instead of silently becoming NULL.
+    Spark's cast succeeds on exactly those texts plus a leading ``+`` and
+    surrounding control characters (0x00-0x1F, 0x7F); requiring the first
+    character to be a digit or ``-`` and the last a digit rules those out.
     """
-    return F.trim(raw).cast("int")
+    first, last = f"substr({trimmed}, 1, 1)", f"substr({trimmed}, -1, 1)"
+    return (
+        f"(try_cast({trimmed} AS INT) IS NOT NULL AND ({first} BETWEEN '0' AND '9' OR {first} = '-') "
+        f"AND {last} BETWEEN '0' AND '9')"
+    )
 
 
 def integer_code_sql(raw: str) -> str:
-    """:func:`integer_code` as SQL text over a column reference or expression."""
+    """Raw answer text → INT as SQL text: blanks trimmed, leading zeros ignored (``'036 '`` → 36).
+
+    An ANSI cast: text that does not type as an INT (letters, decimals, an
+    empty string, values beyond 32 bits) fails the job; NULL stays NULL.
+    Jobs that type codes call :func:`require_ansi` first, so the failure
+    never silently becomes NULL.  The cast also accepts a leading ``+`` and
+    surrounding control characters; :func:`is_integer_text` counts those as
+    malformed, so the format check still reports them.  Testing each
+    character while typing would triple the cost of curation.
+    """
     return f"CAST(trim({raw}) AS INT)"
 
 
+def integer_code(column: str) -> Column:
+    """:func:`integer_code_sql` over the named raw column."""
+    return F.expr(integer_code_sql(quote(column)))
+
+
+def require_ansi(spark: SparkSession) -> None:
+    """Refuses to type codes in a session whose casts turn malformed text into NULL."""
+    if str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() != "true":
+        raise ValueError("typing answer codes needs spark.sql.ansi.enabled=true, so that a malformed code fails the job")
+
+
 def quote(name: str) -> str:
     """A column name as a quoted SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_integer_text(raw: Column) -> Column:
-    """TRUE when trimmed text is an optional minus sign and digits that fit an INT.
+def is_integer_text(column: str) -> Column:
+    """TRUE when the named column's trimmed text is an optional minus sign and digits that fit an INT.
 
-    NULL input gives NULL.  Used by the pre-curation format check; it agrees
-    with :func:`integer_code` on what fails to type.
+    NULL input gives NULL.  Used by the pre-curation format check; it is the
+    same test :func:`integer_code` applies before typing.
     """
-    trimmed = F.trim(raw)
-    return F.when(raw.isNotNull(), trimmed.rlike(r"^-?[0-9]+$") & trimmed.try_cast("int").isNotNull())
+    raw = quote(column)
+    return F.expr(f"CASE WHEN {raw} IS NOT NULL THEN {_integer_text_sql(f'trim({raw})')} END")
 
 
 def decode(code: Column, codes: CodeList | Mapping[int | str, str], default: str | None = None) -> Column:

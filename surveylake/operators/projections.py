@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveylake.functions.codes import integer_code
+from surveylake.functions.codes import integer_code, require_ansi
 from surveylake.model import Variable
 
 
@@ -59,7 +59,8 @@ def select_variables(
 def cast_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Casts code columns to INT after trimming blanks (``'036'`` → 36)."""
     wanted = set(columns)
-    return df.select(*[integer_code(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns])
+    require_ansi(df.sparkSession)
+    return df.select(*[integer_code(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 
 def valid_minimum(column: str, minimum: int = 0) -> Column:

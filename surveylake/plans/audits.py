@@ -177,7 +177,7 @@ def code_format_check(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFra
         c = F.col(src)
         aggs += [
             F.count_if(c.isNull()).alias(f"_nulos_{i}"),
-            F.count_if(c.isNotNull() & ~F.coalesce(is_integer_text(c), F.lit(False))).alias(f"_invalidos_{i}"),
+            F.count_if(c.isNotNull() & ~F.coalesce(is_integer_text(src), F.lit(False))).alias(f"_invalidos_{i}"),
         ]
     agg = raw.groupBy(PERIOD).agg(*aggs)
     pairs = [

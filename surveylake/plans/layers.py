@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from surveylake.functions.codes import integer_code_sql, quote, sql_literal
+from surveylake.functions.codes import integer_code_sql, quote, require_ansi, sql_literal
 from surveylake.health_survey import HEALTH_SURVEY, NOT_INFORMED, PERIOD
 from surveylake.model import Survey
 from surveylake.operators.ordering import union_periods
@@ -94,6 +94,7 @@ def typed_codes(raw: DataFrame, survey: Survey = HEALTH_SURVEY, keep: Sequence[s
     missing = missing_variables(raw, survey.variables)
     if missing:
         raise ValueError(f"raw layer lacks variables needed for curation: {', '.join(missing)}")
+    require_ansi(raw.sparkSession)
     present = {c.lower(): c for c in raw.columns}
     exprs = [f"{integer_code_sql(quote(present[v.raw.lower()]))} AS {quote(v.curated)}" for v in survey.variables]
     kept = [f"{quote(present[c.lower()])} AS {quote(c)}" for c in keep]

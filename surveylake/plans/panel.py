@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from surveylake.functions.codes import any_equals, decode, integer_code
+from surveylake.functions.codes import any_equals, decode, integer_code, require_ansi
 from surveylake.functions.rates import percent
 from surveylake.health_survey import HEALTH_SURVEY, PERIOD, SYMPTOMS, YES_NO
 from surveylake.model import Survey
@@ -59,12 +59,13 @@ def person_months(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     month ever differ, a symptom reported on either counts and the lowest work
     code (1, worked) is kept, so the result never depends on row order.
     """
+    require_ansi(raw.sparkSession)
     sources = {v.curated: v.raw for v in survey.variables}
     present = {c.lower(): c for c in raw.columns}
     typed = raw.select(
         F.col(present[PERIOD]).alias(PERIOD),
         *[F.trim(F.col(present[k])).alias(k) for k in PERSON_KEY],
-        *[integer_code(F.col(present[sources[c]])).alias(c) for c in PANEL_ANSWERS],
+        *[integer_code(present[sources[c]]).alias(c) for c in PANEL_ANSWERS],
     ).where(F.col(survey.age_column) >= 0)
     return typed.groupBy(PERIOD, *PERSON_KEY).agg(
         F.max(any_equals(SYMPTOMS, 1)).alias(SYMPTOMATIC),

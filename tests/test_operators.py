@@ -1,11 +1,15 @@
 """Reusable operators on small hand-built rows, odd rows included (NULLs, padding, ties, empty groups)."""
 
+import re
 import warnings
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from surveylake.functions.codes import age_band, all_of, any_equals, decode, is_integer_text
+from surveylake.functions.codes import age_band, all_of, any_equals, decode, integer_code, is_integer_text
 from surveylake.health_survey import AGE_BOUNDS, AGE_LABELS, RACE, YES_NO
 from surveylake.model import Variable
 from surveylake.operators.aggregations import (
@@ -63,7 +67,49 @@ def test_any_and_all_treat_null_as_no(spark):
 
 def test_integer_text_check(spark):
     df = spark.createDataFrame([("036",), (" 7 ",), ("1.5",), ("x",), (None,), ("-2",), ("99999999999",)], "c string")
-    assert [r[0] for r in df.select(is_integer_text(F.col("c"))).collect()] == [True, True, False, False, None, True, False]
+    assert [r[0] for r in df.select(is_integer_text("c")).collect()] == [True, True, False, False, None, True, False]
+
+
+# Texts a cast accepts or nearly accepts: signs, tabs and other control or Unicode blanks, non-ASCII digits,
+# decimals, exponents, the INT limits and one past them.
+TRICKY = ["+1", "\t1", "1\t", " 1 ", "01", "-0", "--1", "-", "", "  ", "1 2", "1.0", "1.", ".5", "\u0661", "\u00a01",
+          "1\u2003", "0x1", "1e2", "+", "-+1", "2147483647", "2147483648", "-2147483648", "-2147483649", "\n7\n", "007 "]
+
+
+def _valid(text):
+    t = text.strip(" ")
+    return bool(re.fullmatch(r"-?[0-9]+", t, flags=re.ASCII)) and -(2**31) <= int(t) < 2**31
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+- .\t\u00a0\u0661x", max_size=6), max_size=30))
+def test_integer_text_agrees_with_the_rule(spark, texts):
+    values = TRICKY + texts
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    assert [r[0] for r in df.select(is_integer_text("c")).collect()] == [_valid(v) for v in values]
+
+
+def _tolerated(text):
+    """Malformed by the rule, yet typed by the cast: a leading + or surrounding control characters."""
+    core = text.strip(" ").strip("".join(map(chr, range(0x20))) + "\x7f")
+    return not _valid(text) and bool(re.fullmatch(r"\+?-?[0-9]+", core, flags=re.ASCII)) and _valid(core.lstrip("+"))
+
+
+def test_integer_code_types_valid_text_and_fails_on_the_rest(spark):
+    valid = [v for v in TRICKY if _valid(v)]
+    df = spark.createDataFrame([(v,) for v in valid] + [(None,)], "c string")
+    assert [r[0] for r in df.select(integer_code("c")).collect()] == [int(v.strip(" ")) for v in valid] + [None]
+    for bad in [v for v in TRICKY if not _valid(v) and not _tolerated(v)]:
+        with pytest.raises(PySparkException):
+            spark.createDataFrame([(bad,)], "c string").select(integer_code("c")).collect()
+
+
+def test_integer_code_tolerates_only_a_plus_sign_and_control_characters(spark):
+    tolerated = [v for v in TRICKY if _tolerated(v)]
+    assert tolerated == ["+1", "\t1", "1\t", "\n7\n"]
+    df = spark.createDataFrame([(v,) for v in tolerated], "c string")
+    assert [r[0] for r in df.select(integer_code("c"), is_integer_text("c")).collect()] == [1, 1, 1, 7]
+    assert [r[0] for r in df.select(is_integer_text("c")).collect()] == [False] * 4
 
 
 def test_read_csv_strips_bom_and_lowercases(spark, tmp_path):
@@ -161,3 +207,13 @@ def test_sort_and_top_k_order_nulls_and_ties(spark):
     assert [r.k for r in sort_rows(df, ["-v", "k"]).collect()] == ["d", "a", "b", "c"]
     assert [r.k for r in sort_rows(df, ["v", "k"]).collect()] == ["c", "a", "b", "d"]
     assert [r.k for r in top_k(df, ["-v", "k"], 2).collect()] == ["d", "a"]
+
+
+def test_typing_codes_is_refused_without_ansi_casts(spark):
+    df = spark.createDataFrame([("1",)], "c string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(ValueError, match="ansi"):
+            cast_codes(df, ["c"])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
