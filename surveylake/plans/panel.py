@@ -3,8 +3,8 @@
 The survey revisits households, so the same person answers again in later
 months.  A person is the sampling unit, household and person number
 (``upa``, ``v1008``, ``a001``) together with the birth date and sex, which
-guard against a person number that a household gave to someone else.  Key
-texts are compared after trimming blanks.
+guard against a person number that a household gave to someone else.  The
+sampling unit is compared as trimmed text, the other parts as INT codes.
 
 Only rows that pass curation's age test take part, so the panel describes
 the same people as the curated layer and the marts.
@@ -37,6 +37,10 @@ from surveylake.model import Survey
 # Raw columns that identify one person across months.
 PERSON_KEY = ("upa", "v1008", "a001", "a001b1", "a001b2", "a001b3", "a003")
 
+# Key parts compared as trimmed text (an identifier); the others are compared as INT codes, so a change of
+# zero padding between months ('5' and '05') does not split one person in two.
+TEXT_KEY = ("upa",)
+
 # Curated answers the panel reads: the age (for curation's filter), the five symptoms and work.
 PANEL_ANSWERS = ("idade", *SYMPTOMS, "trabalhou_semana_passada")
 
@@ -64,7 +68,7 @@ def person_months(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     present = {c.lower(): c for c in raw.columns}
     typed = raw.select(
         F.col(present[PERIOD]).alias(PERIOD),
-        *[F.trim(F.col(present[k])).alias(k) for k in PERSON_KEY],
+        *[(F.trim(F.col(present[k])) if k in TEXT_KEY else integer_code(present[k])).alias(k) for k in PERSON_KEY],
         *[integer_code(present[sources[c]]).alias(c) for c in PANEL_ANSWERS],
     ).where(F.col(survey.age_column) >= 0)
     return typed.groupBy(PERIOD, *PERSON_KEY).agg(

@@ -644,7 +644,8 @@ SELECT uf, nome_uf, regiao,
 FROM spec_indicadores_regionais GROUP BY uf, nome_uf, regiao ORDER BY regiao, nome_uf, uf NULLS FIRST
 """
 
-# Respondent panel: one row per person (trimmed key texts) and period among rows with a valid age,
+# Respondent panel: one row per person (sampling unit as trimmed text, other key parts as INT codes) and period
+# among rows with a valid age,
 # then each person's previous loaded month by LAG.
 _PERSON_KEY = "upa, v1008, a001, a001b1, a001b2, a001b3, a003"
 _PANEL_SYMPTOMATIC = " OR ".join(
@@ -652,11 +653,15 @@ _PANEL_SYMPTOMATIC = " OR ".join(
 )
 PERSON_MONTHS = f"""
 person_months AS (
-  SELECT ano_mes, trim(upa) AS upa, trim(v1008) AS v1008, trim(a001) AS a001, trim(a001b1) AS a001b1,
-    trim(a001b2) AS a001b2, trim(a001b3) AS a001b3, trim(a003) AS a003,
-    bool_or({_PANEL_SYMPTOMATIC}) AS sintomatico, min(CAST(trim(c001) AS INT)) AS trabalhou
-  FROM raw_survey WHERE CAST(trim(a002) AS INT) >= 0
-  GROUP BY ano_mes, trim(upa), trim(v1008), trim(a001), trim(a001b1), trim(a001b2), trim(a001b3), trim(a003)
+  SELECT ano_mes, upa, v1008, a001, a001b1, a001b2, a001b3, a003,
+    bool_or(sintomatico) AS sintomatico, min(trabalhou) AS trabalhou
+  FROM (
+    SELECT ano_mes, trim(upa) AS upa, CAST(trim(v1008) AS INT) AS v1008, CAST(trim(a001) AS INT) AS a001,
+      CAST(trim(a001b1) AS INT) AS a001b1, CAST(trim(a001b2) AS INT) AS a001b2, CAST(trim(a001b3) AS INT) AS a001b3,
+      CAST(trim(a003) AS INT) AS a003, {_PANEL_SYMPTOMATIC} AS sintomatico, CAST(trim(c001) AS INT) AS trabalhou
+    FROM raw_survey WHERE CAST(trim(a002) AS INT) >= 0
+  )
+  GROUP BY ano_mes, upa, v1008, a001, a001b1, a001b2, a001b3, a003
 ),
 panel AS (
   SELECT *, lag(ano_mes) OVER w AS ano_mes_anterior, lag(sintomatico) OVER w AS sintomatico_antes,

@@ -21,7 +21,8 @@ def line(upa="110000001", v1008="01", a001="01", birth=("10", "05", "1980"), sex
 
 
 # Made-up interviews: one person followed over three months, one seen in the first and last month only,
-# copies of a line, padded key and code texts, a person number reused by someone with another birth date,
+# copies of a line, padded key and code texts, zero padding that changes between months, a person number
+# reused by someone with another birth date,
 # rows without a valid age, and answers missing or outside the yes/no codes.
 MONTHS = {
     "202009": [
@@ -42,6 +43,7 @@ MONTHS = {
         line(a001="04", work=None, age="13 "),
         line(upa="120000002", a001="02", age="055"),
         line(v1008="02", b00111="1"),
+        line(a001="5", birth=("7", "5", "1980")),
     ],
     "202011": [
         line(work="2"),
@@ -50,6 +52,7 @@ MONTHS = {
         line(upa="120000002", b0013="1", work="9"),
         line(upa="120000002", a001="02", age="56"),
         line(v1008="02", b00111="1  "),
+        line(a001="05", birth=("07", "05", "1980"), work="2"),
     ],
 }
 
@@ -75,7 +78,7 @@ def brute_force_person_months():
             age = code(r["a002"])
             if age is None or age < 0:
                 continue
-            key = tuple(None if r[k] is None else r[k].strip() for k in PERSON_KEY)
+            key = tuple(None if r[k] is None else r[k].strip() if k == "upa" else int(r[k]) for k in PERSON_KEY)
             answers[key][period].append((any(code(r[c]) == 1 for c in SYMPTOM_CODES), code(r["c001"])))
     return {
         key: {
