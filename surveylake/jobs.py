@@ -43,7 +43,6 @@ from surveylake.plans.pipeline import (
     export_marts,
     new_lake,
     read_curated,
-    read_mart,
     register_layers,
     stored_counts,
 )
