@@ -11,7 +11,7 @@ the same people as the curated layer and the marts.
 
 Plan, and why it holds at any scale:
 
-* one pruned scan per month and a projection (map only);
+* one pruned scan per month, the age presence test pushed into it, and a projection (map only);
 * one hash aggregation on (period, person) with a map-side partial step: a
   line repeated any number of times, even a third of all rows, is folded in
   each task before the shuffle, so every person has at most one row per
@@ -33,6 +33,7 @@ from surveylake.functions.codes import any_equals, decode, integer_code, require
 from surveylake.functions.rates import percent
 from surveylake.health_survey import HEALTH_SURVEY, PERIOD, SYMPTOMS, YES_NO
 from surveylake.model import Survey
+from surveylake.plans.layers import raw_with_age
 
 # Raw columns that identify one person across months.
 PERSON_KEY = ("upa", "v1008", "a001", "a001b1", "a001b2", "a001b3", "a003")
@@ -66,7 +67,7 @@ def person_months(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     require_ansi(raw.sparkSession)
     sources = {v.curated: v.raw for v in survey.variables}
     present = {c.lower(): c for c in raw.columns}
-    typed = raw.select(
+    typed = raw_with_age(raw, survey).select(
         F.col(present[PERIOD]).alias(PERIOD),
         *[(F.trim(F.col(present[k])) if k in TEXT_KEY else integer_code(present[k])).alias(k) for k in PERSON_KEY],
         *[integer_code(present[sources[c]]).alias(c) for c in PANEL_ANSWERS],
