@@ -450,11 +450,20 @@ def panel_overlap(spark: SparkSession, source: str) -> DataFrame:
 # --- population estimates -----------------------------------------------------------------------
 
 
-def weighted_monthly_estimates(spark: SparkSession, source: str) -> DataFrame:
-    """Per month and indicator: the sample count and rate beside the population estimate weighted by v1032."""
+def _weighted_rows(spark: SparkSession, source: str) -> DataFrame:
     _, extracts = read_source_extracts(spark, source)
     columns = [*(v.raw for v in HEALTH_SURVEY.variables), estimates.WEIGHT]
-    return estimates.monthly_estimates(estimates.weighted_rows(build_raw(extracts, columns=columns)))
+    return estimates.weighted_rows(build_raw(extracts, columns=columns))
+
+
+def weighted_monthly_estimates(spark: SparkSession, source: str) -> DataFrame:
+    """Per month and indicator: the sample count and rate beside the population estimate weighted by v1032."""
+    return estimates.monthly_estimates(_weighted_rows(spark, source))
+
+
+def weighted_regional_estimates(spark: SparkSession, source: str) -> DataFrame:
+    """Per month, state and indicator: the sample count and rate beside the population estimate weighted by v1032."""
+    return estimates.regional_estimates(_weighted_rows(spark, source))
 
 
 # --- the whole statement set over registered marts -----------------------------------------------

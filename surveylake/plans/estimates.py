@@ -1,4 +1,4 @@
-"""Population estimates: the monthly indicators weighted by the design weight.
+"""Population estimates: the monthly and state indicators weighted by the design weight.
 
 Every person row carries a design weight (``v1032``, decimal text with up to
 8 decimals): the number of people in the population that the respondent
@@ -8,13 +8,14 @@ estimated share is the ratio of two such sums.  The marts count the sample;
 this table sets those sample rates beside the population estimates.
 
 Rows are the curated ones (valid age, repeated lines kept), so the sample
-columns equal the monthly mart's counts and rates.
+columns equal the monthly and regional marts' counts and rates.
 
 Weights are summed exactly: each is turned into whole units of 10^-8 as
 DECIMAL(38,0), which holds any sum a survey can produce, and the shares are
 rounded half up with integer arithmetic, like every other rate here.  The
-plan is one scan and one aggregation per period with a map-side partial
-step; the unpivot to one row per indicator runs on the aggregated rows.
+plan is one scan and one aggregation per group (month, or month and state)
+with a map-side partial step; the unpivot to one row per indicator runs on
+the aggregated rows.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.functions.rates import percent, round_units, weighted_percent
-from surveylake.health_survey import HEALTH_SURVEY, MONTHLY, PERIOD, period_label
+from surveylake.health_survey import HEALTH_SURVEY, MONTHLY, PERIOD, REGIONAL, period_label
 from surveylake.model import MartSpec, Survey
 from surveylake.plans.layers import age_is_valid, raw_with_age, typed_codes
+from surveylake.plans.marts import grouping_columns
 
 # The design weight column and how many decimals its text may carry.
 WEIGHT = "v1032"
@@ -53,9 +55,15 @@ def weighted_rows(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     return typed.withColumn(_WEIGHT_UNITS, weight_units(F.col(WEIGHT))).drop(WEIGHT)
 
 
-def monthly_estimates(rows: DataFrame, spec: MartSpec = MONTHLY, survey: Survey = HEALTH_SURVEY) -> DataFrame:
-    """One row per month and indicator of ``spec``: sample count and rate beside the weighted estimate and share."""
+def estimates_by(rows: DataFrame, spec: MartSpec, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """One row per group of ``spec`` and indicator it counts: sample count and rate beside the weighted estimate.
+
+    Groups are the mart's: the period plus its keys, where labels of another
+    key (state name and region of the state code) are derived after the
+    aggregation instead of being grouped on.
+    """
     indicators = [indicator for _, indicator in spec.counts]
+    grouped = grouping_columns(spec, survey)
     aggs = [F.count(F.lit(1)).alias("pessoas_amostra"), F.sum(_WEIGHT_UNITS).alias("_pop")]
     for i, name in enumerate(indicators):
         cond = F.coalesce(survey.indicators[name].condition(), F.lit(False))
@@ -63,7 +71,7 @@ def monthly_estimates(rows: DataFrame, spec: MartSpec = MONTHLY, survey: Survey
             F.count_if(cond).alias(f"_q{i}"),
             F.coalesce(F.sum(F.when(cond, F.col(_WEIGHT_UNITS))), F.lit(0).cast("decimal(38,0)")).alias(f"_w{i}"),
         ]
-    per_month = rows.groupBy(PERIOD).agg(*aggs)
+    per_group = rows.groupBy(*grouped).agg(*aggs)
     entries = [
         F.struct(
             F.lit(i).alias("_i"),
@@ -73,10 +81,18 @@ def monthly_estimates(rows: DataFrame, spec: MartSpec = MONTHLY, survey: Survey
         )
         for i, name in enumerate(indicators)
     ]
-    long = per_month.select(PERIOD, "pessoas_amostra", "_pop", F.inline(F.array(*entries)))
-    return long.select(
+    long = per_group.select(*grouped, "pessoas_amostra", "_pop", F.inline(F.array(*entries)))
+    keys = []
+    for k in spec.keys:
+        if k in grouped:
+            keys.append(F.col(k))
+        else:
+            source, label = survey.derived_keys[k]
+            keys.append(label(F.col(source)).alias(k))
+    out = long.select(
         PERIOD,
         period_label(F.col(PERIOD)).alias("mes_desc"),
+        *keys,
         "indicador",
         F.col("pessoas_amostra").cast("bigint").alias("pessoas_amostra"),
         F.col("qtd_amostra").cast("bigint").alias("qtd_amostra"),
@@ -85,4 +101,15 @@ def monthly_estimates(rows: DataFrame, spec: MartSpec = MONTHLY, survey: Survey
         round_units("_est", UNIT).alias("estimativa"),
         weighted_percent("_est", "coalesce(_pop, 0)").alias("pct_estimado"),
         "_i",
-    ).orderBy(PERIOD, "_i").drop("_i")
+    )
+    return out.orderBy(*[F.col(c).asc_nulls_first() for c in spec.order], "_i").drop("_i")
+
+
+def monthly_estimates(rows: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """Per month and indicator of the monthly mart: sample count and rate beside the population estimate."""
+    return estimates_by(rows, MONTHLY, survey)
+
+
+def regional_estimates(rows: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """Per month, state and indicator of the regional mart: sample count and rate beside the population estimate."""
+    return estimates_by(rows, REGIONAL, survey)

@@ -753,6 +753,38 @@ WEIGHTED_MONTHLY_ESTIMATES = (
     + "\n) ORDER BY ano_mes, i"
 )
 
+# The same estimates per month and state, for the regional mart's indicators; state labels as in the curated layer.
+_REGIONAL_INDICATORS = (
+    "sintomaticos", "dificuldade_respirar", "procurou_saude", "internados", "plano_saude",
+    "trabalhou", "remoto", "bolsa_familia", "auxilio", "ficou_em_casa",
+)
+_REGIONAL_CONDITIONS = [(n, c) for n, c in _ESTIMATE_CONDITIONS if n in _REGIONAL_INDICATORS]
+WEIGHTED_REGIONAL_ESTIMATES = (
+    "WITH weighted AS (SELECT ano_mes, CAST(trim(uf) AS INT) AS uf, "
+    "CAST(CAST(trim(v1032) AS DECIMAL(20,8)) * 100000000 AS HUGEINT) AS peso, "
+    + ", ".join(f"coalesce({cond}, false) AS c{i}" for i, (_, cond) in enumerate(_REGIONAL_CONDITIONS))
+    + " FROM raw_survey WHERE CAST(trim(a002) AS INT) >= 0),\n"
+    + "per_state AS (SELECT ano_mes, uf, count(*) AS n, coalesce(sum(peso), 0) AS pop, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE c{i}) AS q{i}, coalesce(sum(peso) FILTER (WHERE c{i}), 0) AS w{i}"
+        for i in range(len(_REGIONAL_CONDITIONS))
+    )
+    + " FROM weighted GROUP BY ano_mes, uf),\n"
+    + "labels AS (SELECT DISTINCT uf, nome_uf, regiao, ano_mes, mes_desc FROM curated_survey)\n"
+    + "SELECT p.ano_mes, l.mes_desc, p.uf, l.nome_uf, l.regiao, indicador, pessoas_amostra, qtd_amostra, pct_amostra, "
+    + "populacao_estimada, estimativa, pct_estimado FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {i} AS i, ano_mes, uf, '{name}' AS indicador, CAST(n AS BIGINT) AS pessoas_amostra, "
+        f"CAST(q{i} AS BIGINT) AS qtd_amostra, {_share(f'q{i}', 'n')} AS pct_amostra, "
+        f"CAST((2 * pop + 100000000) // 200000000 AS BIGINT) AS populacao_estimada, "
+        f"CAST((2 * w{i} + 100000000) // 200000000 AS BIGINT) AS estimativa, {_share(f'w{i}', 'pop')} AS pct_estimado "
+        "FROM per_state"
+        for i, (name, _) in enumerate(_REGIONAL_CONDITIONS)
+    )
+    + "\n) p JOIN labels l ON p.uf IS NOT DISTINCT FROM l.uf AND p.ano_mes = l.ano_mes\n"
+    + "ORDER BY p.ano_mes, l.regiao, l.nome_uf, p.uf NULLS FIRST, i"
+)
+
 # Each stored mart, read whole.
 SYMPTOMS_BY_PROFILE_MART = "SELECT * FROM spec_sintomas_por_perfil"
 CARE_SEEKING_MART = "SELECT * FROM spec_busca_atendimento"
@@ -814,6 +846,7 @@ STATEMENTS = {
     "respondent_panel": RESPONDENT_PANEL,
     "panel_overlap": PANEL_OVERLAP,
     "weighted_monthly_estimates": WEIGHTED_MONTHLY_ESTIMATES,
+    "weighted_regional_estimates": WEIGHTED_REGIONAL_ESTIMATES,
 }
 STATEMENTS.update(
     {

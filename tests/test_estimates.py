@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from surveylake import jobs
-from surveylake.health_survey import MONTHLY, VARIABLES
+from surveylake.health_survey import MONTHLY, REGIONAL, VARIABLES
 from surveylake.plans.estimates import WEIGHT, monthly_estimates, weighted_rows
 from surveylake.plans.layers import build_raw
 from surveylake.plans.marts import build_mart
@@ -99,3 +99,14 @@ def test_sample_columns_equal_the_monthly_mart(spark, sf0001):
         m = mart[r.ano_mes]
         assert (r.pessoas_amostra, r.qtd_amostra, r.pct_amostra, r.mes_desc) == (
             m.total_pessoas, m[f"qtd_{r.indicador}"], m[f"pct_{r.indicador}"], m.mes_desc)
+
+
+def test_state_sample_columns_equal_the_regional_mart(spark, sf0001):
+    mart = {(r.ano_mes, r.uf): r for r in build_mart(jobs.curated_rows(spark, sf0001), REGIONAL).collect()}
+    rows = jobs.weighted_regional_estimates(spark, sf0001).collect()
+    assert len(rows) == len(mart) * len(REGIONAL.counts)
+    for r in rows:
+        m = mart[(r.ano_mes, r.uf)]
+        column = dict((indicator, c) for c, indicator in REGIONAL.counts)[r.indicador]
+        assert (r.nome_uf, r.regiao, r.pessoas_amostra, r.qtd_amostra, r.pct_amostra) == (
+            m.nome_uf, m.regiao, m.total_pessoas, m[column], m["pct_" + column[len("qtd_"):]])

@@ -59,6 +59,7 @@ def test_stored_job_matches_sql(spark, sf0001, name):
 
 @pytest.mark.parametrize("name", ["symptom_month_over_month", "symptoms_by_sex", "unmapped_code_audit",
                                   "duplicate_line_audit", "state_aid_growth", "rank_states_admissions",
-                                  "respondent_panel", "panel_overlap", "weighted_monthly_estimates"])
+                                  "respondent_panel", "panel_overlap", "weighted_monthly_estimates",
+                                  "weighted_regional_estimates"])
 def test_odd_rows_match_sql(spark, odd, name):
     compare(spark, odd, name)
