@@ -71,3 +71,16 @@ def test_table_of_file_handles_single_files_and_folders(spark):
     ]
     got = spark.createDataFrame([(p,) for p in paths], "p string").select(table_of_file(F.col("p"))).collect()
     assert [r[0] for r in got] == ["extract_202009", "extract_202010", "extract_202011"]
+
+
+def test_planned_extracts_glob_takes_only_plain_table_names():
+    import pytest
+
+    from surveylake.streaming.jobs import planned_extracts_glob
+
+    assert planned_extracts_glob("/lake/in/", ["extract_202009", "extract_202010"]) == (
+        "/lake/in/{extract_202009,extract_202010}.parquet"
+    )
+    for names in (["extract_*"], ["a,b"], ["x{1}"], []):
+        with pytest.raises(ValueError):
+            planned_extracts_glob("/lake/in", names)
