@@ -2,12 +2,14 @@
 
 import shutil
 
+import pytest
+
 from surveylake import jobs
 from surveylake.health_survey import MONTHLY
 from surveylake.plans import pipeline
 from surveylake.plans.marts import build_mart
 from surveylake.sources.extracts import read_source_extracts
-from surveylake.streaming.jobs import start_curation_stream, start_monthly_mart_stream
+from surveylake.streaming.jobs import planned_extracts_glob, start_curation_stream, start_monthly_mart_stream
 
 
 def rows(df):
@@ -74,10 +76,6 @@ def test_table_of_file_handles_single_files_and_folders(spark):
 
 
 def test_planned_extracts_glob_takes_only_plain_table_names():
-    import pytest
-
-    from surveylake.streaming.jobs import planned_extracts_glob
-
     assert planned_extracts_glob("/lake/in/", ["extract_202009", "extract_202010"]) == (
         "/lake/in/{extract_202009,extract_202010}.parquet"
     )
