@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.byte_pairs import BytePairColumns
+from surveylake.llm.contamination import find_contamination
+from surveylake.llm.languages import language_column, learn_languages
 from surveylake.llm.secrets import PATTERNS, secret_spans
+from surveylake.llm.simhash import near_duplicates
 
 #: Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -42,22 +45,53 @@ def encode_documents(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def find_contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How far every document repeats benchmark items: words, words hit, and the items as a count and a digest."""
+    found = find_contamination(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def identify_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's predicted language, learned from three quarters of them: a hash of the id holds out the rest."""
+    documents = _table(spark, source, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    )
+    model = learn_languages(documents.where(~F.col("held_out")))
+    return documents.select("doc_id", "held_out", language_column(spark, model, "text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and the smallest id among its near-duplicates."""
+    return near_duplicates(_table(spark, source, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
 def scan_secrets(spark: SparkSession, source: str) -> DataFrame:
     """Every document's secrets: counts by pattern, a digest of the pattern spans, and all spans as text."""
 
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     named = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
     return (
         _table(spark, source, "documents")
         .select("doc_id", secret_spans("text").alias("spans"))
         .select(
             "doc_id",
-            *(
-                F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                for kind in PATTERNS
-            ),
+            *(counted(kind).alias(f"n_{kind}") for kind in PATTERNS),
             F.sha2(written(named), 256).alias("base_sha256"),
             written(F.col("spans")).alias("spans"),
         )

@@ -19,11 +19,21 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 BYTE_VALUES = np.random.default_rng(20_240_601).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def powers(count: int) -> np.ndarray:
-    """The first ``count`` powers of the hash multiplier, modulo 2**64."""
-    out = np.full(max(count, 1), _BASE, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)[:count]
+_powers: dict[int, np.ndarray] = {}
+
+
+def powers(count: int, base: int = _BASE) -> np.ndarray:
+    """The first ``count`` powers of the hash multiplier, modulo 2**64; the longest table asked for is kept."""
+    if len(_powers.get(base, ())) < count:
+        table = np.full(max(count, 1 << 16), base, np.uint64)
+        table[0] = 1
+        _powers[base] = np.multiply.accumulate(table)
+    return _powers[base][:count]
+
+
+def inverse_powers(count: int) -> np.ndarray:
+    """The first ``count`` powers of the multiplier's inverse, which take a shift out of a hash."""
+    return powers(count, pow(_BASE, -1, 2**64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
