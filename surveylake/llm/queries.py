@@ -7,6 +7,7 @@ query with counts and digests of what the operator made.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from surveylake.llm.byte_pairs import BytePairColumns
 from surveylake.llm.contamination import find_contamination
 from surveylake.llm.languages import language_column, learn_languages
+from surveylake.llm.neighbours import nearest_neighbours
 from surveylake.llm.secrets import PATTERNS, secret_spans
 from surveylake.llm.simhash import near_duplicates
+from surveylake.llm.web_archive import archive_pages, read_archive
+from surveylake.sources.storage import shared_folder
 
 #: Rank file of the multilingual byte-level vocabulary, in the tokenizer folder.
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -96,3 +100,15 @@ def scan_secrets(spark: SparkSession, source: str) -> DataFrame:
             written(F.col("spans")).alias("spans"),
         )
     )
+
+
+def archive_and_read_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's archive record, read back from bundles stored in the cluster's shared folder."""
+    path = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
+    archive_pages(_table(spark, source, "pages")).write.parquet(path)
+    return read_archive(spark.read.parquet(path))
+
+
+def find_nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of each vector whose id is divisible by 50."""
+    return nearest_neighbours(_table(spark, source, "embeddings"), "vec_id % 50 = 0")
