@@ -48,7 +48,7 @@ class BytePairEncoder:
         self._pieces = regex.compile(pattern).findall
         # A space before a visible character always opens a pre-token of the pattern, whatever stands before it.
         self._words = re.compile(r" (?=\S)").split if pattern == SPLIT_PATTERN else lambda text: [text]
-        self._known_words = _Remembered(lambda word: self._encode_pieces(" " + word))
+        self._known_words = _Remembered(self._encode_word)
         self._known_pieces = _Remembered(lambda piece: array("I", self.merge(piece.encode())).tobytes())
         self._places = [(rank // _LEAF_BITS, 1 << rank % _LEAF_BITS) for rank in range(max(ranks.values()) + 1)]
 
@@ -115,6 +115,14 @@ class BytePairEncoder:
     def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self._known_pieces.__getitem__, self._pieces(text)))
 
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a space and a word; letters are one pre-token, and a single sign after them is the next."""
+        if word.isalpha():
+            return array("I", self.merge(b" " + word.encode())).tobytes()
+        if word[:-1].isalpha():
+            return self._known_words[word[:-1]] + self._known_pieces[word[-1]]
+        return self._encode_pieces(" " + word)
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         first, *words = self._words(text)

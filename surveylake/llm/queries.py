@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from surveylake.llm.byte_pairs import BytePairColumns
 from surveylake.llm.contamination import find_contamination
 from surveylake.llm.languages import language_column, learn_languages
+from surveylake.llm.main_text import main_text_column
 from surveylake.llm.neighbours import nearest_neighbours
+from surveylake.llm.repeats import remove_repeats
 from surveylake.llm.secrets import PATTERNS, secret_spans
 from surveylake.llm.simhash import near_duplicates
 from surveylake.llm.web_archive import archive_pages, read_archive
@@ -112,3 +114,18 @@ def archive_and_read_pages(spark: SparkSession, source: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest vectors, by cosine, of each vector whose id is divisible by 50."""
     return nearest_neighbours(_table(spark, source, "embeddings"), "vec_id % 50 = 0")
+
+
+def extract_main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    pages = _table(spark, source, "pages")
+    return pages.select("page_id", "url", main_text_column(spark, "html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document holds, as counts and a digest."""
+    return remove_repeats(_table(spark, source, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

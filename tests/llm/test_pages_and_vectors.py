@@ -7,6 +7,7 @@ import numpy as np
 import zstandard
 
 from surveylake.llm.chat_format import conversation_digests, example_texts, format_conversations
+from surveylake.llm.main_text import main_text_column, main_texts, parse, train_extractor, training_pages
 from surveylake.llm.neighbours import nearest_neighbours
 from surveylake.llm.web_archive import archive_pages, read_archive, read_frame, read_frames, record_at
 
@@ -84,3 +85,23 @@ def test_chat_examples(spark):
         assert len(examples) == sum(role == "assistant" for role, _ in said)
         assert all(b.startswith(a) for a, b in zip(examples, examples[1:]))
     assert conversation_digests(table.limit(0)).count() == 0
+
+
+# The pages below are made up.
+def test_main_text_of_unseen_pages(spark):
+    trees = train_extractor()
+    pages = list(training_pages(200, seed=77))
+    expected = ["\n".join(text for _, text in parse(page)[1] if text[0] == "x") for page in pages]
+    right = sum(got == want for got, want in zip(main_texts(trees, pages), expected))
+    assert right >= 0.97 * len(pages)
+    article = "<p>One &amp; two,\n three&eacute; <b>four</b>. " + "Words follow words, as they do. " * 9
+    page = (
+        "<html><head><title>No</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>"
+        f"<article><h1>Title</h1>{article}<p>Last<br>line, which is a sentence of some length.</article>"
+        "<div class='comments'><p>I disagree.</p></div><footer>&copy; us</footer>"
+    )
+    rows = spark.createDataFrame([(1, page), (2, ""), (3, None), (4, "<<p <!-- open"), (5, "<div>" * 3000 + "deep")], "id int, html string")
+    got = [r.text for r in rows.select("id", main_text_column(spark, "html").alias("text")).orderBy("id").collect()]
+    body = "One & two, three\u00e9 four. " + " ".join(["Words follow words, as they do."] * 9)
+    assert got[0] == f"Title\n{body}\nLast line, which is a sentence of some length."
+    assert got[1:3] == ["", ""] and None not in got
