@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds, by sorting suffixes on their first 50 bytes.
 
 Suffixes that begin alike must meet in one task. Each 50-byte string is therefore anchored at the smallest hash of its
-16-byte runs, which depends on nothing but its own bytes, and is dealt out by that anchor. Neighbouring suffixes mostly
+12-byte runs, which depends on nothing but its own bytes, and is dealt out by that anchor. Neighbouring suffixes mostly
 share an anchor, so a document travels as a few overlapping stretches rather than as a string for each byte. In a task the
 suffixes are sorted by a 64-bit name of their first 50 bytes, then by document, and neighbours are compared byte for byte.
 """
@@ -22,7 +22,7 @@ from surveylake.llm.contamination import smallest_of
 from surveylake.llm.text_bytes import BYTE_VALUES, batch_texts, inverse_powers, mix, powers, window_hashes
 
 #: Bytes that must repeat, and in the runs that anchor them.
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 12
 
 #: Bytes of text for each shard, as planned; a task holds some thirty times as much while it sorts one.
 SHARD_BYTES = 4 << 20
@@ -86,7 +86,7 @@ def repeated_spans(stretches: np.ndarray, text: np.ndarray) -> tuple[np.ndarray,
 def _pack(stretches: np.ndarray, text: np.ndarray) -> bytes:
     # Columns apart, so that like values stand together for the compressor.
     head = b"".join(stretches[name].tobytes() for name in _STRETCH.names)
-    return zstandard.ZstdCompressor(level=3).compress(head + text.tobytes())
+    return zstandard.ZstdCompressor(level=9).compress(head + text.tobytes())
 
 
 def _unpack(data: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
