@@ -11,7 +11,8 @@ the functions of :mod:`surveylake.plans.analysis` and
 :func:`analysis_report` does).
 
 Pipeline jobs (curation, marts, registration, exports, refresh, streams) write
-to a :class:`~surveylake.plans.pipeline.Lake`; pass one, or a fresh one is
+to a :class:`~surveylake.plans.pipeline.Lake`; pass one, and the jobs past
+curation read the layers and marts it already holds, or a fresh one is filled and
 made under the session's shared folder (see :func:`~surveylake.plans.pipeline.new_lake`).
 """
 
@@ -34,8 +35,9 @@ from surveylake.health_survey import (
 from surveylake.model import MartSpec
 from surveylake.operators.aggregations import distinct_periods as _distinct_periods
 from surveylake.operators.aggregations import layer_summary, period_counts, rejection_audit as _rejection_audit
+from surveylake.operators.ordering import union_all
 from surveylake.plans import analysis, audits, estimates, insights, panel
-from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, typed_codes
+from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, curated_schema, typed_codes
 from surveylake.plans.marts import build_mart
 from surveylake.plans.pipeline import (
     RAW_TABLE,
@@ -48,7 +50,7 @@ from surveylake.plans.pipeline import (
 )
 from surveylake.plans import pipeline
 from surveylake.sources.extracts import read_source_extracts
-from surveylake.sources.storage import export_csv_per_group, first_rows_per_group
+from surveylake.sources.storage import export_csv_per_group, shared_folder
 
 log = logging.getLogger("surveylake")
 
@@ -101,7 +103,7 @@ def build_curated_stored(spark: SparkSession, source: str, lake: Lake) -> DataFr
     """Ingests the extracts and stores the curated layer in ``lake``; returns it read back."""
     _, extracts = read_source_extracts(spark, source)
     pipeline.ingest(spark, lake, extracts)
-    audit = pipeline.curate(spark, lake, pipeline.read_raw(spark, lake))
+    audit = pipeline.curate(spark, lake, [period for period, _ in extracts])
     log.info("curation: %(rows_before)d rows before, %(rows_after)d after, %(rows_removed)d removed", audit)
     return read_curated(spark, lake)
 
@@ -165,17 +167,22 @@ def code_format_check(spark: SparkSession, source: str) -> DataFrame:
 
 def curated_period_rows(spark: SparkSession, source: str, period: str = analysis.LAST_PERIOD, lake: Lake | None = None) -> DataFrame:
     """One period of the stored curated layer, read back with its declared types."""
-    lake = _lake(spark, lake)
-    build_curated_stored(spark, source, lake)
+    if lake is None:
+        lake = new_lake(spark)
+        build_curated_stored(spark, source, lake)
     return analysis.curated_period_rows(read_curated(spark, lake), period)
 
 
 def curated_preview(spark: SparkSession, source: str, n: int = 100, lake: Lake | None = None) -> DataFrame:
     """First ``n`` curated rows of each period ordered by every column; one CSV per period."""
-    curated = curated_rows(spark, source)
-    preview = first_rows_per_group(curated, "ano_mes", curated.columns, n)
-    export_csv_per_group(preview, _lake(spark, lake).preview, "ano_mes", curated.columns)
-    return preview.orderBy(*[F.col(c).asc_nulls_first() for c in ("ano_mes", *curated.columns)])
+    _, extracts = read_source_extracts(spark, source)
+    shared_folder(spark)
+    order = [F.col(c).asc_nulls_first() for c in curated_schema().fieldNames()]
+    months = [curated_from_extracts([extract]).orderBy(*order).limit(n) for extract in extracts]
+    # Each month keeps a bounded heap of its first rows; they are computed once, for the files and for the result.
+    preview = union_all(months).checkpoint()
+    export_csv_per_group(preview, _lake(spark, lake).preview, "ano_mes", preview.columns)
+    return preview.orderBy("ano_mes", *order)
 
 
 # --- marts --------------------------------------------------------------------------------------
@@ -219,9 +226,10 @@ def mart_monthly(spark: SparkSession, source: str, lake: Lake | None = None) ->
 
 def build_marts(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
     """Builds, stores, exports and registers the six marts from one pass over the curated layer."""
-    lake = _lake(spark, lake)
-    curated = build_curated_stored(spark, source, lake)
-    pipeline.store_marts(spark, lake, curated)
+    if lake is None:
+        lake = new_lake(spark)
+        build_curated_stored(spark, source, lake)
+    pipeline.store_marts(spark, lake, read_curated(spark, lake))
     return stored_counts(spark, lake, [m.table for m in HEALTH_SURVEY.marts])
 
 
@@ -244,23 +252,25 @@ def refresh_period(spark: SparkSession, source: str, period: str = analysis.LAST
 
 def register_tables(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
     """Declares the stored layers and marts as catalog tables; partition counts as visible."""
-    lake = _lake(spark, lake)
-    pipeline.run_all_layers(spark, source, lake)
+    if lake is None:
+        lake = new_lake(spark)
+        pipeline.run_all_layers(spark, source, lake)
     return register_layers(spark, lake)
 
 
 def export_mart_csv(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
     """Exports every mart as one sorted header CSV with a BOM; rows written per mart."""
-    lake = _lake(spark, lake)
-    curated = curated_rows(spark, source)
-    pipeline.store_marts(spark, lake, curated, export=False, register=False)
+    if lake is None:
+        lake = new_lake(spark)
+        pipeline.store_marts(spark, lake, curated_rows(spark, source), export=False, register=False)
     return export_marts(spark, lake)
 
 
 def list_marts(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
     """Mart tables declared in the lake's database after a build."""
-    lake = _lake(spark, lake)
-    pipeline.store_marts(spark, lake, curated_rows(spark, source))
+    if lake is None:
+        lake = new_lake(spark)
+        pipeline.store_marts(spark, lake, curated_rows(spark, source))
     return analysis.list_marts(spark, lake.database)
 
 

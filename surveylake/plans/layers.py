@@ -7,6 +7,7 @@ map-only stages whose parallelism is the number of input splits.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,9 +49,11 @@ def align_extract(
 
     Names match without regard to case; a column the month lacks (such as the
     three added in later layouts) is NULL.  Columns outside the raw layout are
-    not carried.  ``columns`` narrows the layout to the columns a job reads.
+    named in a warning and not carried.  ``columns`` narrows the layout to the columns a job reads.
     """
     present = {c.lower(): c for c in df.columns}
+    if unknown := sorted(present.keys() - {c.lower() for c in (PERIOD, *survey.raw_columns)}):
+        warnings.warn(f"extract for period {period} has columns outside the raw layout: {', '.join(unknown)}", stacklevel=2)
     exprs = [f"CAST({sql_literal(period)} AS STRING) AS {quote(PERIOD)}"]
     for c in columns or survey.raw_columns:
         src = present.get(c.lower())

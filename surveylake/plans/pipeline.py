@@ -26,7 +26,6 @@ from surveylake.model import MartSpec, Survey
 from surveylake.operators.ordering import union_all
 from surveylake.plans.layers import (
     age_is_valid,
-    build_curated,
     build_raw,
     curated_schema,
     label,
@@ -36,7 +35,7 @@ from surveylake.plans.layers import (
 from surveylake.plans.marts import build_marts
 from surveylake.sources.catalog import ensure_database, register_table
 from surveylake.sources.extracts import read_source_extracts
-from surveylake.sources.storage import export_csv, read_layer, shared_folder, write_partitioned, write_table
+from surveylake.sources.storage import export_csv, read_layer, replace_partitions, shared_folder, write_table
 
 RAW_TABLE = "raw_survey"
 CURATED_TABLE = "curated_survey"
@@ -80,8 +79,8 @@ class Lake:
         return self._path("_catalog", f"{self.database}.db")
 
 
-def new_lake(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Lake:
-    """A fresh lake for one run.
+def new_lake(spark: SparkSession) -> Lake:
+    """A fresh lake for one run, with a catalog database of its own.
 
     The root is the ``surveylake.lake`` session setting when given, else a
     new folder under the session's checkpoint directory (the cluster's shared
@@ -89,7 +88,8 @@ def new_lake(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Lake:
     files.
     """
     base = spark.conf.get(LAKE_SETTING, None) or shared_folder(spark)
-    return Lake(f"{base.rstrip('/')}/surveylake-{uuid.uuid4().hex[:12]}", database)
+    run = uuid.uuid4().hex[:12]
+    return Lake(f"{base.rstrip('/')}/surveylake-{run}", f"{DEFAULT_DATABASE}_{run}")
 
 
 def mart_schema(spec: MartSpec) -> StructType:
@@ -144,23 +144,27 @@ def stored_counts(spark: SparkSession, lake: Lake, tables: Sequence[str], survey
 
 def ingest(spark: SparkSession, lake: Lake, extracts: Sequence[tuple[str, DataFrame]], survey: Survey = HEALTH_SURVEY) -> None:
     """Writes the raw layer for the given periods (other periods stay as they are)."""
-    write_partitioned(build_raw(extracts, survey), lake.raw)
+    replace_partitions(build_raw(extracts, survey), lake.raw, [period for period, _ in extracts])
 
 
 def curate(
-    spark: SparkSession, lake: Lake, raw: DataFrame, survey: Survey = HEALTH_SURVEY, register: bool = True
+    spark: SparkSession,
+    lake: Lake,
+    periods: Sequence[str],
+    survey: Survey = HEALTH_SURVEY,
+    register: bool = True,
 ) -> dict[str, int]:
-    """Writes the curated partitions of the periods in ``raw``; returns the filter's audit.
+    """Writes the curated partitions of ``periods`` from the stored raw layer; returns the filter's audit.
 
     The rows before and after the age filter are observed on the write
     itself, so the audit costs no extra pass over the data.
     """
-    typed = typed_codes(raw, survey)
+    typed = typed_codes(read_raw(spark, lake, survey).where(F.col(PERIOD).isin(*periods)), survey)
     audit = Observation("curation_audit")
     observed = typed.observe(
         audit, F.count(F.lit(1)).alias("rows_before"), F.count_if(age_is_valid(survey)).alias("rows_after")
     )
-    write_partitioned(label(observed.where(age_is_valid(survey)), survey), lake.curated)
+    replace_partitions(label(observed.where(age_is_valid(survey)), survey), lake.curated, periods)
     metrics = audit.get
     before, after = int(metrics["rows_before"]), int(metrics["rows_after"])
     if register:
@@ -235,7 +239,7 @@ def run_all_layers(
     _, extracts = read_source_extracts(spark, source)
     ingest(spark, lake, extracts, survey)
     register_layers(spark, lake, survey, tables=(RAW_TABLE,))
-    curate(spark, lake, read_raw(spark, lake, survey), survey)
+    curate(spark, lake, [period for period, _ in extracts], survey)
     store_marts(spark, lake, read_curated(spark, lake, survey), survey.marts, survey)
     return stored_counts(spark, lake, (RAW_TABLE, CURATED_TABLE, *[m.table for m in survey.marts]), survey)
 
@@ -254,13 +258,6 @@ def refresh_period(
     if not chosen:
         raise ValueError(f"no delivered extract for period {period}")
     ingest(spark, lake, chosen, survey)
-    raw_period = read_raw(spark, lake, survey).where(F.col(PERIOD) == F.lit(period))
-    curate(spark, lake, raw_period, survey)
+    curate(spark, lake, [period], survey)
     store_marts(spark, lake, read_curated(spark, lake, survey), survey.marts, survey)
     return read_mart(spark, lake, survey.mart("spec_evolucao_mensal")).orderBy(PERIOD)
-
-
-def build_curated_from_source(spark: SparkSession, source: str, survey: Survey = HEALTH_SURVEY) -> DataFrame:
-    """Curated rows computed straight from the extracts (one lazy plan, nothing stored)."""
-    _, extracts = read_source_extracts(spark, source)
-    return build_curated(build_raw(extracts, survey), survey)

@@ -2,7 +2,8 @@
 
 Tables are external Parquet tables over the lake paths, declared from the same
 ``StructType`` that drives the writes.  Declaring is idempotent: an existing
-table is left as is, or re-pointed when its location moved.  Only partitioned
+table is left as is, or declared anew when its location moved (the data of an
+external table stays where it is).  Only partitioned
 tables get their partitions recovered; an unpartitioned table has none.
 """
 
@@ -52,14 +53,16 @@ def register_table(
 ) -> tuple[str, bool, int]:
     """Declares ``database.name`` over ``path``; returns (name, partitioned, visible partitions)."""
     qualified = f"{quote(database)}.{quote(name)}"
-    spark.sql(
+    declare = (
         f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl_columns(schema)}) USING parquet"
         + (f" PARTITIONED BY ({quote(partition_by)})" if partition_by else "")
         + f" LOCATION '{path}'"
     )
+    spark.sql(declare)
     if not _same_location(table_location(spark, qualified), path):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(f"{database}.{name}")
+        # Declared anew, not moved: a moved table would keep the partitions of its old location.
+        spark.sql(f"DROP TABLE {qualified}")
+        spark.sql(declare)
     partitions = 0
     if partition_by:
         recover_partitions(spark, f"{database}.{name}")

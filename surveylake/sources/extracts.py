@@ -35,20 +35,16 @@ def read_manifest(spark: SparkSession, folder: str, name: str = "extract_manifes
     return spark.read.parquet(table_path(folder, name))
 
 
-def manifest_deliveries(manifest: DataFrame, delivered_only: bool = True) -> list[Delivery]:
-    """Manifest rows in period order; by default only months whose extract has arrived.
+def manifest_deliveries(manifest: DataFrame) -> list[Delivery]:
+    """All planned months, in period order.
 
-    A month planned but never delivered has no ``delivered_at``; it is left out
-    here (so no scan of a path that cannot exist is attempted) but stays in
-    the manifest, where period counts still show it with zero rows.  The
-    manifest holds one row per planned month, so it is bounded by the
+    Whether a month has arrived is for its extract to tell, not for
+    ``delivered_at``: :func:`read_periods` skips a missing one with a warning.
+    The manifest holds one row per planned month, so it is bounded by the
     calendar, never by the data; reading it on the driver is planning metadata,
     and it is ordered there too (a cluster sort would cost a sampling job).
     """
-    rows = manifest
-    if delivered_only and "delivered_at" in manifest.columns:
-        rows = rows.where(F.col("delivered_at").isNotNull())
-    collected = rows.select("ano_mes", "source_table").collect()
+    collected = manifest.select("ano_mes", "source_table").collect()
     deliveries = [Delivery(str(r["ano_mes"]), str(r["source_table"])) for r in collected]
     return sorted(deliveries, key=lambda d: (d.period, d.source))
 
@@ -104,11 +100,3 @@ def read_source_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame, l
     deliveries = manifest_deliveries(manifest)
     extracts = read_periods(spark, deliveries, lambda d: table_path(folder, d.source))
     return manifest, extracts
-
-
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
-def null_string() -> F.Column:
-    return F.lit(None).cast("string")

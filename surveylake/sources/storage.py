@@ -12,10 +12,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 BOM = "﻿"
 
@@ -35,6 +34,19 @@ def write_partitioned(df: DataFrame, path: str, by: str = "ano_mes") -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, values: Sequence[str], by: str = "ano_mes") -> None:
+    """:func:`write_partitioned` for named partitions: one of ``values`` without rows in ``df`` becomes empty.
+
+    A dynamic overwrite leaves a partition alone when nothing is written to it,
+    so a period whose corrected delivery holds no row would keep its old ones.
+    """
+    written = Observation("written_partitions")
+    write_partitioned(df.observe(written, F.collect_set(by).alias("values")), path, by)
+    for value in sorted({*values} - {*written.get["values"]}):
+        empty = df.sparkSession.createDataFrame([], df.drop(by).schema)
+        empty.write.mode("overwrite").parquet(f"{path}/{by}={value}")
+
+
 def write_table(df: DataFrame, path: str, files: int | None = 1) -> None:
     """Replaces an unpartitioned Snappy Parquet table.
 
@@ -78,16 +90,6 @@ def export_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     )
 
 
-def first_rows_per_group(df: DataFrame, by: str, order: Sequence[str], n: int = 100) -> DataFrame:
-    """The first ``n`` rows of each ``by`` group in ascending ``order`` (NULL first).
-
-    Planned as a window group limit: each task keeps only its own top ``n`` per
-    group before the shuffle, so a group of any size never reaches one task whole.
-    """
-    w = Window.partitionBy(by).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn("_row", F.row_number().over(w)).where(F.col("_row") <= n).drop("_row")
-
-
 def export_csv_per_group(df: DataFrame, path: str, by: str, order: Sequence[str]) -> None:
     """One header CSV file (UTF-8 with BOM) per value of ``by``, rows sorted by ``order``.
 

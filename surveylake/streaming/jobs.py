@@ -1,8 +1,8 @@
 """Structured Streaming jobs: keep the curated layer and the monthly mart current as data lands.
 
 Both jobs are restartable: progress and aggregation state live in checkpoint
-folders under the lake, the curated rows go through the exactly-once Parquet
-file sink, and the published mart is rewritten whole from the complete
+folders under the lake, curated periods are replaced whole, and the published
+mart is rewritten whole from the complete
 aggregation state after every micro-batch, so replaying a batch after a stop
 publishes the same table.  ``availableNow`` runs process everything that has
 landed and stop; a continuously running deployment starts the same queries
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from surveylake.health_survey import HEALTH_SURVEY, MONTHLY, PERIOD
 from surveylake.model import MartSpec, Survey
 from surveylake.plans import pipeline
-from surveylake.plans.layers import age_is_valid, build_curated, extract_schema, raw_schema, typed_codes
+from surveylake.plans.layers import age_is_valid, extract_schema, raw_schema, typed_codes
 from surveylake.plans.marts import finish_mart, grouping_columns, mart_aggregates
 from surveylake.plans.pipeline import Lake, new_lake, read_curated, read_mart
 from surveylake.sources.extracts import manifest_deliveries, read_manifest, read_source_extracts
@@ -29,56 +29,39 @@ from surveylake.sources.storage import write_table
 
 log = logging.getLogger("surveylake")
 
-# Largest delivery list joined by broadcast: one row per planned month, so a century of months fits
-# many times over; a longer list is joined by a shuffle instead.
-BROADCAST_MANIFEST_ROWS = 10_000
-
 # Files taken per micro-batch: progress is committed batch by batch, so a stop or a lost executor
 # repeats at most one batch of a large backlog instead of all of it.
 FILES_PER_BATCH = 1000
 
 
 def start_curation_stream(
-    spark: SparkSession,
-    lake: Lake,
-    survey: Survey = HEALTH_SURVEY,
-    available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Streams the stored raw layer into the curated layer, plus a running filter audit.
-
-    The first query appends curated rows, partitioned by period, through the
-    file sink.  The second keeps running totals of rows read and kept by the
-    age filter in its state store and republishes them after each batch to
-    ``<lake>/_audit/curation``.
+    spark: SparkSession, lake: Lake, survey: Survey = HEALTH_SURVEY, available_now: bool = True
+) -> StreamingQuery:
+    """Keeps the curated layer current with the stored raw layer, and an audit of the age filter with it.
+
+    New raw files say which periods have been loaded; those periods are then
+    curated as the batch job does it, by replacing their partitions.  So batch
+    and stream write one and the same layer, a batch repeated after a stop
+    changes nothing, and a month loaded again takes the place of its old rows.
+    A load lands whole, hence each is one micro-batch and curated once.  Only a
+    load without any raw row goes unseen: the batch jobs curate such a month.  The
+    audit, in ``<lake>/_audit/curation``, counts both layers from their footers.
     """
-    raw = spark.readStream.schema(raw_schema(survey)).option("maxFilesPerTrigger", files_per_batch).parquet(lake.raw)
-    curated = build_curated(raw, survey)
-    writer = (
-        curated.writeStream.format("parquet")
-        .option("checkpointLocation", lake.stream_state("curate"))
-        .partitionBy(PERIOD)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    rows = writer.start(lake.curated)
-
-    audit = typed_codes(raw, survey).agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count_if(age_is_valid(survey)).alias("rows_after")
-    )
+    periods = spark.readStream.schema(raw_schema(survey)).parquet(lake.raw).select(PERIOD)
     audit_path = f"{lake.root.rstrip('/')}/_audit/curation"
 
-    def publish_audit(batch: DataFrame, _epoch: int) -> None:
-        out = batch.select("rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
-        write_table(out, audit_path)
+    def curate_loaded(batch: DataFrame, _epoch: int) -> None:
+        loaded = [row[0] for row in batch.distinct().collect()]  # one value for each month
+        if not loaded:
+            return
+        pipeline.curate(spark, lake, loaded, survey)
+        before, after = pipeline.read_raw(spark, lake, survey).count(), read_curated(spark, lake, survey).count()
+        audit = [(before, after, before - after)]
+        write_table(spark.createDataFrame(audit, "rows_before long, rows_after long, rows_removed long"), audit_path)
 
-    audit_writer = (
-        audit.writeStream.outputMode("complete")
-        .option("checkpointLocation", lake.stream_state("curate_audit"))
-        .foreachBatch(publish_audit)
-    )
-    audit_writer = audit_writer.trigger(availableNow=True) if available_now else audit_writer.trigger(processingTime="1 minute")
-    return rows, audit_writer.start()
+    writer = periods.writeStream.option("checkpointLocation", lake.stream_state("curate")).foreachBatch(curate_loaded)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def curate_stream(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
@@ -91,8 +74,7 @@ def curate_stream(spark: SparkSession, source: str, lake: Lake | None = None) ->
         lake = new_lake(spark)
         _, extracts = read_source_extracts(spark, source)
         pipeline.ingest(spark, lake, extracts)
-    for q in start_curation_stream(spark, lake):
-        q.awaitTermination()
+    start_curation_stream(spark, lake).awaitTermination()
     return read_curated(spark, lake)
 
 
@@ -110,14 +92,12 @@ def start_monthly_mart_stream(
     The stream watches the path of every planned extract (``<source>/<table>.parquet``,
     a single file or a folder of part files), so a planned month whose
     extract lands later is picked up by the running query.  Each file is tied
-    to its period through the delivery manifest (a broadcast join while the
-    manifest, one row per planned month, stays under
-    :data:`BROADCAST_MANIFEST_ROWS`; a shuffle join beyond), curated as in the
+    to its period through the delivery manifest, curated as in the
     batch layer, and folded into per-period count buffers.  Rates are derived
     from the complete buffers when the mart is published.
     """
     manifest = read_manifest(spark, source)
-    names = sorted({d.source for d in manifest_deliveries(manifest, delivered_only=False)})
+    names = sorted({d.source for d in manifest_deliveries(manifest)})
     stream = (
         spark.readStream.schema(extract_schema(survey))
         .option("maxFilesPerTrigger", files_per_batch)
@@ -125,15 +105,14 @@ def start_monthly_mart_stream(
     )
     with_source = stream.withColumn("source_table", table_of_file(F.col("_metadata.file_path")))
     periods = manifest.select("source_table", F.col("ano_mes").cast("string").alias(PERIOD))
-    if len(names) <= BROADCAST_MANIFEST_ROWS:
-        periods = F.broadcast(periods)
     tagged = with_source.join(periods, "source_table")
     typed = typed_codes(tagged, survey).where(age_is_valid(survey))
     buffers = typed.groupBy(*grouping_columns(spec, survey)).agg(*mart_aggregates([spec], survey))
     target = lake.mart(spec.table)
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        write_table(finish_mart(batch, spec, survey, sort=False).select(*spec.columns), target)
+        # The few result rows are shuffled into one file; coalescing would run all the state's partitions in one task.
+        write_table(finish_mart(batch, spec, survey, sort=False).select(*spec.columns).repartition(1), target, files=None)
 
     writer = (
         buffers.writeStream.outputMode("complete")

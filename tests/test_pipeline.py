@@ -50,7 +50,8 @@ def test_register_twice_and_list_marts(spark, sf0001, lake):
 
 
 def test_csv_export_has_bom_header_and_order(spark, sf0001, lake):
-    out = table_rows(jobs.export_mart_csv(spark, sf0001, lake))
+    pipeline.store_marts(spark, lake, jobs.curated_rows(spark, sf0001), export=False, register=False)
+    out = table_rows(jobs.export_mart_csv(spark, "/no/extracts/here", lake))
     regional = pipeline.HEALTH_SURVEY.mart("spec_indicadores_regionais")
     parts = glob.glob(f"{lake.export(regional.table)}/part-*.csv")
     assert len(parts) == 1
@@ -81,3 +82,27 @@ def test_analysis_report_keeps_every_statement_whole_and_in_order(spark, sf0001,
     for i, (name, df) in enumerate(statements(marts).items(), start=1):
         expected += [(name, i, r.asDict()) for r in df.collect()]
     assert [(r.consulta, r.ordem, json.loads(r.resultado)) for r in report] == expected
+
+
+def test_each_source_has_its_own_tables(spark, sf0001, lake, tmp_path):
+    """Declaring a table over another lake shows that lake's months and rows only."""
+    from surveylake.plans.pipeline import Lake
+    from surveylake.sources.extracts import read_source_extracts
+
+    _, extracts = read_source_extracts(spark, sf0001)
+    other = Lake(str(tmp_path / "other"), lake.database)
+    for here, loaded in ((lake, extracts), (other, extracts[:1])):
+        pipeline.ingest(spark, here, loaded)
+        pipeline.register_layers(spark, here, tables=("raw_survey",))
+        assert spark.sql(f"SHOW PARTITIONS {lake.database}.raw_survey").count() == len(loaded)
+        assert spark.table(f"{lake.database}.raw_survey").count() == pipeline.read_raw(spark, here).count()
+    assert pipeline.new_lake(spark).database != pipeline.new_lake(spark).database
+
+
+def test_jobs_read_a_given_lake(spark, sf0001, lake):
+    pipeline.run_all_layers(spark, sf0001, lake)
+    gone = "/no/extracts/here"
+    period = pipeline.read_curated(spark, lake).where(F.col("ano_mes") == "202010").count()
+    assert jobs.curated_period_rows(spark, gone, "202010", lake).count() == period
+    assert jobs.build_marts(spark, gone, lake).count() == jobs.list_marts(spark, gone, lake).count() == 6
+    assert jobs.register_tables(spark, gone, lake).count() == 8

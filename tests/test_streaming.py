@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from surveylake import jobs
 from surveylake.health_survey import MONTHLY
@@ -19,17 +20,46 @@ def rows(df):
 def test_curation_stream_resumes(spark, sf0001, lake):
     _, extracts = read_source_extracts(spark, sf0001)
     pipeline.ingest(spark, lake, extracts[:2])
-    for q in start_curation_stream(spark, lake):
-        q.awaitTermination()
+    start_curation_stream(spark, lake).awaitTermination()
     pipeline.ingest(spark, lake, extracts[2:])
-    for q in start_curation_stream(spark, lake):
-        q.awaitTermination()
+    start_curation_stream(spark, lake).awaitTermination()
     assert rows(pipeline.read_curated(spark, lake)) == rows(jobs.curated_rows(spark, sf0001))
     audit = spark.read.parquet(f"{lake.root}/_audit/curation").first()
     raw_rows = pipeline.read_raw(spark, lake).count()
     assert (audit.rows_before, audit.rows_before - audit.rows_removed) == (raw_rows, pipeline.read_curated(spark, lake).count())
 
 
+def test_reloads_and_the_stream_share_one_curated_layer(spark, sf0001, lake):
+    _, extracts = read_source_extracts(spark, sf0001)
+    expected = rows(jobs.curated_rows(spark, sf0001))
+    for loaded in (extracts, extracts[:1]):
+        pipeline.ingest(spark, lake, loaded)
+        start_curation_stream(spark, lake).awaitTermination()
+        assert rows(pipeline.read_curated(spark, lake)) == expected
+    pipeline.refresh_period(spark, sf0001, lake, "202010")
+    assert rows(pipeline.read_curated(spark, lake)) == expected
+    # A corrected delivery without a valid row empties its month and leaves the others alone.
+    period, month = extracts[1]
+    pipeline.ingest(spark, lake, [(period, month.limit(5).withColumn("a002", F.lit(None).cast("string")))])
+    start_curation_stream(spark, lake).awaitTermination()
+    assert rows(pipeline.read_curated(spark, lake)) == [r for r in expected if period not in r]
+    pipeline.ingest(spark, lake, [(period, month.limit(0))])
+    assert pipeline.read_raw(spark, lake).where(f"ano_mes = '{period}'").count() == 0
+
+
+def test_batch_and_stream_read_an_undated_extract(spark, sf0001, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("extract_202009", "extract_202010", "extract_202011"):
+        shutil.copy(f"{sf0001}/{name}.parquet", landing / f"{name}.parquet")
+    undated = "IF(ano_mes = '202010', NULL, delivered_at) AS delivered_at"
+    manifest = spark.read.parquet(f"{sf0001}/extract_manifest.parquet").selectExpr("ano_mes", "source_table", undated)
+    manifest.write.parquet(str(landing / "extract_manifest.parquet"))
+    start_monthly_mart_stream(spark, str(landing), lake).awaitTermination()
+    assert rows(pipeline.read_mart(spark, lake, MONTHLY)) == rows(build_mart(jobs.curated_rows(spark, str(landing)), MONTHLY))
+    assert pipeline.read_mart(spark, lake, MONTHLY).count() == 3
+
+
 def test_monthly_stream_picks_up_a_late_extract(spark, sf0001, lake, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -46,9 +76,8 @@ def test_monthly_stream_picks_up_a_late_extract(spark, sf0001, lake, tmp_path):
 
 def test_monthly_stream_reads_extracts_stored_as_folders(spark, sf0001, lake, tmp_path):
     landing = tmp_path / "landing"
-    shutil.copytree(sf0001, landing, ignore=lambda d, names: [n for n in names if not n.startswith("extract_")])
-    for name in ("extract_202009", "extract_202010", "extract_202011"):
-        (landing / f"{name}.parquet").unlink()
+    landing.mkdir()
+    shutil.copy(f"{sf0001}/extract_manifest.parquet", landing / "extract_manifest.parquet")
     for name in ("extract_202009", "extract_202010"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(str(landing / f"{name}.parquet"))
     first = start_monthly_mart_stream(spark, str(landing), lake, files_per_batch=2)
@@ -62,8 +91,6 @@ def test_monthly_stream_reads_extracts_stored_as_folders(spark, sf0001, lake, tm
 
 
 def test_table_of_file_handles_single_files_and_folders(spark):
-    from pyspark.sql import functions as F
-
     from surveylake.streaming.jobs import table_of_file
 
     paths = [
