@@ -81,7 +81,7 @@ def nearest_neighbours(
     vector: str = "embedding",
     neighbours: int = 5,
     trees: int = 16,
-    leaf_size: int = 200,
+    leaf_size: int = 800,
     share: float = 0.06,
 ) -> DataFrame:
     """The nearest vectors of each query row by cosine: ``query_id, rank, vec_id, score``.
