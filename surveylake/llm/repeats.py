@@ -25,10 +25,10 @@ from surveylake.llm.text_bytes import BYTE_VALUES, batch_texts, inverse_powers,
 LENGTH, ANCHOR = 50, 12
 
 #: Bytes of text for each shard, as planned; a task holds some thirty times as much while it sorts one.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 3 << 20
 
 #: Bytes of text that a task cuts into stretches at a time.
-_SLICE_BYTES = 24 << 20
+_SLICE_BYTES = 10 << 20
 
 _STRETCH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("size", "<i4")])
 
@@ -184,11 +184,20 @@ _KEPT = T.StructType(
 )
 
 
+@F.arrow_udf(T.BinaryType())
+def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    compressor = zstandard.ZstdCompressor(level=9)
+    for texts in batches:
+        yield pa.array((compressor.compress(text.tobytes()) for text in batch_texts(texts)), pa.binary())
+
+
 @F.arrow_udf(_KEPT)
 def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    unpacker = zstandard.ZstdDecompressor()
     for texts, spans in batches:
         rows = []
-        for text, removed in zip(batch_texts(texts), spans):
+        for packed, removed in zip(batch_texts(texts), spans):
+            text = np.frombuffer(unpacker.decompress(packed), np.uint8)
             kept, at, count, gone = [], 0, 0, 0
             for span in removed.as_py() or ():
                 start, end = min(span["start"], len(text)), min(span["end"], len(text))
@@ -211,9 +220,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     spans = (
         find_repeats(documents, key).groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return (
-        documents.select(key, "text")
+        documents.select(key, size.alias("n_bytes"), _packed("text").alias("text"))  # packed, as the join moves all texts
         .join(spans, key, "left")
-        .select(key, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), _without("text", "spans").alias("k"))
+        .select(key, "n_bytes", _without("text", "spans").alias("k"))
         .select(key, "n_bytes", "k.*")
     )
