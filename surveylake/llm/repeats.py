@@ -30,6 +30,9 @@ SHARD_BYTES = 3 << 20
 #: Bytes of text that a task cuts into stretches at a time.
 _SLICE_BYTES = 10 << 20
 
+#: Suffixes named at a time.
+_BLOCK = 1 << 19
+
 _STRETCH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("size", "<i4")])
 
 
@@ -63,7 +66,9 @@ def repeated_spans(stretches: np.ndarray, text: np.ndarray) -> tuple[np.ndarray,
     counts = sizes - LENGTH + 1  # suffixes with 50 bytes, of each stretch
     owner = np.repeat(np.arange(len(sizes)), counts)
     at = np.arange(len(owner)) + np.repeat(np.cumsum(sizes - counts) - (sizes - counts), counts)
-    names = window_hashes(BYTE_VALUES[text], LENGTH)[at]
+    # In blocks, as the steps of a hash take many times the text's size.
+    blocks = [text[start : start + _BLOCK + LENGTH - 1] for start in range(0, len(text) - LENGTH + 1, _BLOCK)]
+    names = np.concatenate([window_hashes(BYTE_VALUES[block], LENGTH) for block in blocks])[at]
     by_name = np.argsort(names, kind="stable")
     names = names[by_name]
     first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
