@@ -69,16 +69,18 @@ def repeated_spans(stretches: np.ndarray, text: np.ndarray) -> tuple[np.ndarray,
     # In blocks, as the steps of a hash take many times the text's size.
     blocks = [text[start : start + _BLOCK + LENGTH - 1] for start in range(0, len(text) - LENGTH + 1, _BLOCK)]
     names = np.concatenate([window_hashes(BYTE_VALUES[block], LENGTH) for block in blocks])[at]
-    by_name = np.argsort(names, kind="stable")
+    by_name = np.argsort(names)
     names = names[by_name]
     first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-    leader = by_name[np.repeat(first, np.diff(np.append(first, len(names))))]
+    # Suffixes stand in the order of their documents, so the first of equal names belongs to the smallest document.
+    leader = np.repeat(np.minimum.reduceat(by_name, first), np.diff(np.append(first, len(names))))
     doc = stretches["doc"][owner]
     repeats = doc[by_name] > doc[leader]
     here, there = by_name[repeats], leader[repeats]
     same = np.ones(len(here), bool)
-    for step in range(LENGTH):
-        same &= text[at[here] + step] == text[at[there] + step]
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))  # the eight bytes from each place on
+    for step in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        same &= words[at[here] + step] == words[at[there] + step]
     here = np.sort(here[same])
     if not len(here):
         return (np.empty(0, np.int64),) * 3
