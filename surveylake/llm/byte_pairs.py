@@ -186,7 +186,15 @@ class BytePairColumns:
             for ids in batches:
                 yield pa.array((encoder.decode(each.as_py() or b"") for each in ids), pa.binary())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("ids binary, decoded binary")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _encoder(data.value, pattern)
+            for texts in batches:
+                ids = pa.array((encoder.encode(text.as_py() or "") for text in texts), pa.binary())
+                decoded = pa.array((encoder.decode(each.as_py()) for each in ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of a text column, as a binary of little-endian unsigned 32-bit integers; null encodes as empty."""
@@ -195,3 +203,10 @@ class BytePairColumns:
     def decode(self, ids: Column | str) -> Column:
         """The UTF-8 bytes that such ids stand for; null decodes as empty."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text column's token ids and the bytes they decode to, as ``ids`` and ``decoded`` of a struct.
+
+        One Python worker does both, where decoding the result of ``encode`` would keep a second one for each core.
+        """
+        return self._round_trip(text)

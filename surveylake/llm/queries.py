@@ -41,12 +41,12 @@ def encode_documents(spark: SparkSession, source: str) -> DataFrame:
     tokens = BytePairColumns(spark, multilingual_ranks())
     return (
         _table(spark, source, "documents")
-        .select("doc_id", tokens.encode("text").alias("ids"))
+        .select("doc_id", tokens.round_trip("text").alias("tokens"))
         .select(
             "doc_id",
-            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-            F.sha2("ids", 256).alias("ids_sha256"),
-            F.sha2(tokens.decode("ids"), 256).alias("decoded_sha256"),
+            (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("tokens.ids", 256).alias("ids_sha256"),
+            F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
         )
     )
 
