@@ -81,12 +81,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The token ids of each document (little-endian unsigned 32-bit), and whether they decode to its text again."""
     tokens = BytePairColumns(spark, multilingual_ranks())
-    return docs.select("doc_id", "lang", "text", tokens.encode("text").alias("token_ids")).select(
+    return docs.select("doc_id", "lang", "text", tokens.round_trip("text").alias("tokens")).select(
         "doc_id",
         "lang",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        (tokens.decode("token_ids") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.col("tokens.ids").alias("token_ids"),
+        (F.col("tokens.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"),
     )
 
 
