@@ -63,8 +63,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> Data
     """Drops documents that repeat a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{source}/benchmark.parquet")
     marked = _with_row(docs)
-    hit = find_contamination(marked, benchmark, key=_ROW).where(F.col("n_hit") > 0).select(_ROW)
-    return marked.join(hit, _ROW, "left_anti").select(*docs.columns)
+    hits = f"{shared_folder(spark)}/contaminated-{uuid.uuid4().hex}"
+    find_contamination(marked, benchmark, key=_ROW).where(F.col("n_hit") > 0).select(_ROW).write.parquet(hits)
+    # Read back, the hits have a known size: if they are few, Spark sends them to the texts and shuffles no text.
+    return marked.join(spark.read.parquet(hits), _ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
