@@ -33,6 +33,16 @@ from surveylake.sources.storage import shared_folder
 #: Names a document within a stage: its id and a hash of its text.
 _ROW = "_document_row"
 
+#: Spark's limit on the bytes that a Python worker receives at once, and the value it gets unless the session has one.
+#: At Spark's default of 64 MB, each core holds several such batches beside the rows that wait for their results.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keeps the texts small that executors hold at once; applies to the session from here on."""
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
 
 def _with_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn(_ROW, F.struct("doc_id", F.xxhash64("text").alias("hash")))
@@ -40,6 +50,7 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 def keep_written_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drops documents in which no language is written; gives documents without a label the predicted one."""
+    _limit_batches(spark)
     model = learn_languages(docs)
     found = docs.withColumn(_ROW, language_column(spark, model, "text")["lang"])
     return (
@@ -51,6 +62,7 @@ def keep_written_languages(spark: SparkSession, docs: DataFrame, source: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
+    _limit_batches(spark)
     marked = _with_row(docs)
     kept = near_duplicates(marked, key=_ROW).where(F.col(_ROW) == F.col("component_id")).select(_ROW).distinct()
     copy = F.row_number().over(Window.partitionBy(_ROW).orderBy(_ROW))
@@ -61,6 +73,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: st
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drops documents that repeat a passage of a benchmark item."""
+    _limit_batches(spark)
     benchmark = spark.read.parquet(f"{source}/benchmark.parquet")
     marked = _with_row(docs)
     hits = f"{shared_folder(spark)}/contaminated-{uuid.uuid4().hex}"
@@ -71,6 +84,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Replaces secrets in the texts by a mark; other texts stay as they are."""
+    _limit_batches(spark)
     changed = ~F.col(_ROW).eqNullSafe(F.col("text"))
     return (
         docs.withColumn(_ROW, redact("text"))
@@ -82,6 +96,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The token ids of each document (little-endian unsigned 32-bit), and whether they decode to its text again."""
+    _limit_batches(spark)
     tokens = BytePairColumns(spark, multilingual_ranks())
     return docs.select("doc_id", "lang", "text", tokens.round_trip("text").alias("tokens")).select(
         "doc_id",
