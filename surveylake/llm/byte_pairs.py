@@ -27,8 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bits in one word of the lower bitmap; the upper bitmap has a bit for each word.
 _LEAF_BITS = 256
 
-#: Words, and as many pre-tokens, in one filling of a Python worker's memory of encoded strings (some 50 MB).
-REMEMBERED = 250_000
+#: Words, and as many pre-tokens, in one filling of a Python worker's memory of encoded strings (some 20 MB).
+REMEMBERED = 100_000
 
 #: Longest word worth remembering, in characters.
 _LONGEST_REMEMBERED = 64
