@@ -57,8 +57,16 @@ def _gather(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return text[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+def _equal_pairs(wanted: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of places where a value of ``wanted`` equals one of ``known``, which is sorted."""
+    first = np.searchsorted(known, wanted)
+    counts = np.searchsorted(known, wanted, "right") - first
+    places = np.arange(counts.sum()) + np.repeat(first + counts - np.cumsum(counts), counts)
+    return np.repeat(np.arange(len(wanted)), counts), places
+
+
 def repeated_spans(stretches: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and end of what repeats a smaller document, among stretches whose bytes stand in ``text``."""
+    """What repeats a smaller document among stretches whose bytes stand in ``text``: the stretch's place, start and end."""
     order = np.argsort(stretches["doc"], kind="stable")
     sizes = stretches["size"].astype(np.int64)
     text = _gather(text, (np.cumsum(sizes) - sizes)[order], sizes[order])
@@ -87,7 +95,7 @@ def repeated_spans(stretches: np.ndarray, text: np.ndarray) -> tuple[np.ndarray,
     opens = np.concatenate([[True], (np.diff(here) > 1) | (owner[here[1:]] != owner[here[:-1]])])
     begin, end = here[opens], here[np.append(opens[1:], True)]
     start = stretches["start"][owner[begin]] + at[begin] - (np.cumsum(sizes) - sizes)[owner[begin]]
-    return doc[begin], start, start + end - begin + LENGTH
+    return order[owner[begin]], start, start + end - begin + LENGTH
 
 
 def _pack(stretches: np.ndarray, text: np.ndarray) -> bytes:
@@ -139,12 +147,17 @@ def find_repeats(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                 text = np.concatenate([t for _, t in docs])
                 offsets = np.cumsum([0, *(len(t) for _, t in docs[:-1])])
                 places = starts + np.repeat(offsets, counts)
-                # Of equal stretches only the smallest document's has to travel; the others are known to repeat it.
+                # Of equal stretches only the first of the smallest document has to travel. Those of other documents are known
+                # to repeat it; further copies in its own document share its fate, so their starts travel with it.
                 order = np.lexsort((stretches["doc"], hashes))
                 fresh = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]) if len(order) else np.empty(0, bool)
                 leader = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]] if len(order) else order
-                known = order[~fresh & (stretches["doc"][order] > stretches["doc"][leader])]
-                rows = [(int(hashes[0] % np.uint64(shards)), True, known, text[:0])] if len(known) else []
+                own = stretches["doc"][order] == stretches["doc"][leader]
+                known = order[~own]
+                copies, copied = order[own & ~fresh], leader[own & ~fresh]
+                by_copied = np.argsort(copied, kind="stable")
+                copies, copied = copies[by_copied], copied[by_copied]
+                rows = [(int(hashes[0] % np.uint64(shards)), True, known, text[:0], b"")] if len(known) else []
                 sent = order[fresh]
                 shard = (mix(anchors[sent]) % np.uint64(shards)).astype(np.int64)
                 by_shard = np.argsort(shard, kind="stable")
@@ -152,11 +165,13 @@ def find_repeats(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                 for chosen in np.split(sent, np.flatnonzero(np.diff(shard)) + 1) if len(sent) else ():
                     chosen = np.sort(chosen)
                     number = int(mix(anchors[chosen[:1]])[0] % np.uint64(shards))
-                    rows.append((number, False, chosen, _gather(text, places[chosen], sizes[chosen])))
-                for number, repeated, chosen, content in rows:
+                    place, copy = _equal_pairs(chosen, copied)
+                    again = np.stack([place, stretches["start"][copies[copy]]]).astype("<i4").tobytes()
+                    rows.append((number, False, chosen, _gather(text, places[chosen], sizes[chosen]), again))
+                for number, repeated, chosen, content, again in rows:
+                    data = _pack(stretches[chosen], content)
                     yield pa.RecordBatch.from_pylist(
-                        [{"shard": number, "known": repeated, "count": len(chosen), "data": _pack(stretches[chosen], content)}],
-                        dealt,
+                        [{"shard": number, "known": repeated, "count": len(chosen), "data": data, "copies": again}], dealt
                     )
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
@@ -167,15 +182,24 @@ def find_repeats(documents: DataFrame, key: str = "doc_id") -> DataFrame:
             if known:
                 found.append((stretches["doc"], stretches["start"], stretches["start"] + stretches["size"]))
             else:
-                found.append(repeated_spans(stretches, text))
+                place, start, end = repeated_spans(stretches, text)
+                found.append((stretches["doc"][place], start, end))
+                copies = [np.frombuffer(data, "<i4").reshape(2, -1).astype(np.int64) for data in rows["copies"]]
+                before = np.cumsum(rows["count"]) - rows["count"]
+                copied = np.concatenate([copy[0] + count for copy, count in zip(copies, before)])
+                span, copy = _equal_pairs(place, copied)
+                moved = np.concatenate([copy[1] for copy in copies])[copy] - stretches["start"][place[span]]
+                found.append((stretches["doc"][place[span]], start[span] + moved, end[span] + moved))
         doc, start, end = (np.concatenate([f[i] for f in found]) for i in range(3))
         return pd.DataFrame({"doc": doc, "start": start, "end": end})
 
-    dealt = pa.schema([("shard", pa.int64()), ("known", pa.bool_()), ("count", pa.int64()), ("data", pa.binary())])
+    dealt = pa.schema(
+        [("shard", pa.int64()), ("known", pa.bool_()), ("count", pa.int64()), ("data", pa.binary()), ("copies", pa.binary())]
+    )
     return (
         documents.select(F.col(key).cast("long"), "text")
         .where(F.octet_length("text") >= LENGTH)
-        .mapInArrow(deal, "shard long, known boolean, count long, data binary")
+        .mapInArrow(deal, "shard long, known boolean, count long, data binary, copies binary")
         .groupBy("shard")
         .applyInPandas(compare, "doc long, start long, end long")
         .withColumnRenamed("doc", key)

@@ -39,3 +39,14 @@ def test_removal_against_every_string(spark, monkeypatch):
         expected.append((str(key), len(text), sum(gone), spans, bytes(b for b, g in zip(text, gone) if not g)))
     assert got == sorted(expected)
     assert repeats.remove_repeats(table.limit(0)).count() == 0
+
+
+def test_every_copy_in_a_document_goes(spark, monkeypatch):
+    rng = random.Random(3)
+    passage, *between = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(5))
+    docs = [(1, between[0] + passage), (2, passage.join(between[1:])), (3, passage[:200] + between[1] + passage[100:] * 2)]
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 500)
+    apart = spark.sparkContext.parallelize(docs, len(docs))  # no task cuts two of the documents
+    got = repeats.remove_repeats(spark.createDataFrame(apart, "doc_id long, text string")).collect()
+    expected = {key: bytes(b for b, g in zip(text, gone) if not g) for key, text, gone in plain_repeats(docs)}
+    assert {r.doc_id: bytes(r.kept) for r in got} == expected
