@@ -44,16 +44,38 @@ class EntropyClass:
     bits: float
 
 
-#: Written words of any language stay below these: their letters repeat, and they mix no digits or capitals in between.
+#: Every run of an entropy class lies within one of these, and most texts have few.
+_LONG_RUN = re.compile(r"[0-9A-Za-z+/_-]{20,}")
+
+#: Each alphabet's entropy is its own: random keys of lower-case letters and digits seldom reach what mixed case does. The
+#: bits are such that of random strings as long as the window few fall short. Lower-case hexadecimal is left to its pattern.
 ENTROPY_CLASSES = (
     EntropyClass("entropy_hex", re.compile(r"(?<![0-9A-Za-z+/_-])[0-9A-F]{24,}(?![0-9A-Za-z+/_-])"), 24, 3.1),
-    EntropyClass("entropy_base64", re.compile(r"[0-9A-Za-z+/_-]{24,}"), 24, 4.05),
+    EntropyClass(
+        "entropy_lower", re.compile(r"(?<![0-9A-Za-z])(?![0-9a-f]+(?![0-9A-Za-z]))[0-9a-z]{20,}(?![0-9A-Za-z])"), 20, 3.4
+    ),
+    EntropyClass(
+        "entropy_upper", re.compile(r"(?<![0-9A-Za-z])(?![0-9A-F]+(?![0-9A-Za-z]))[0-9A-Z]{20,}(?![0-9A-Za-z])"), 20, 3.35
+    ),
+    EntropyClass(
+        "entropy_mixed", re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Z]*[a-z])(?=[0-9a-z]*[A-Z])[0-9A-Za-z]{20,}"), 20, 3.65
+    ),
+    EntropyClass(
+        "entropy_base64",
+        re.compile(
+            r"(?<![0-9A-Za-z+/_-])(?=[0-9A-Za-z]*[+/_-])(?=[0-9A-Z+/_-]*[a-z])(?=[0-9a-z+/_-]*[A-Z])[0-9A-Za-z+/_-]{20,}"
+        ),
+        20,
+        3.7,
+    ),
 )
 
-#: Harmless strings that look random: identifiers of the UUID form, runs without a digit (long words, paths, names).
+#: Harmless strings that look random: identifiers of the UUID form, runs without a digit (long words, paths, names), and
+#: words and numbers joined by capitals or separators (a capitalized word needs three letters).
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
     re.compile(r"[^0-9]*"),
+    re.compile(r"(?=[0-9a-z]*[A-Z+/_-])(?=[0-9A-Z]*[a-z+/_-])([+/_-]|[A-Z]{2,}+|[A-Z]?[a-z]{2,}+|[0-9]++)+"),
 )
 
 KINDS = (*PATTERNS, *(c.kind for c in ENTROPY_CLASSES))
@@ -103,14 +125,18 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         for match in pattern.finditer(text)
         if match.end(group) - match.start(group) >= least
     ]
-    for each in ENTROPY_CLASSES:
-        for match in each.run.finditer(text):
-            run = match[0]
-            if not any(allowed.fullmatch(run) for allowed in ALLOWED):
-                found += [
-                    (each.kind, match.start() + start, match.start() + end)
-                    for start, end in entropy_spans(run, each.window, each.bits)
-                ]
+    runs = (
+        (each, match)
+        for long in _LONG_RUN.finditer(text)
+        for each in ENTROPY_CLASSES
+        for match in each.run.finditer(text, *long.span())
+    )
+    for each, match in runs:
+        run = match[0]
+        if not any(allowed.fullmatch(run) for allowed in ALLOWED):
+            found += [
+                (each.kind, match.start() + start, match.start() + end) for start, end in entropy_spans(run, each.window, each.bits)
+            ]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
