@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylake.llm.byte_pairs import BytePairColumns
-from surveylake.llm.contamination import find_contamination
+from surveylake.llm.contamination import WINDOW, find_contamination
 from surveylake.llm.languages import UNDETERMINED, language_column, learn_languages
 from surveylake.llm.queries import multilingual_ranks
 from surveylake.llm.secrets import redact
@@ -72,12 +72,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops documents that repeat a passage of a benchmark item."""
+    """Drops documents that repeat ten words or more of a benchmark item; a shorter item is too common to tell anything."""
     _limit_batches(spark)
     benchmark = spark.read.parquet(f"{source}/benchmark.parquet")
     marked = _with_row(docs)
     hits = f"{shared_folder(spark)}/contaminated-{uuid.uuid4().hex}"
-    find_contamination(marked, benchmark, key=_ROW).where(F.col("n_hit") > 0).select(_ROW).write.parquet(hits)
+    found = find_contamination(marked, benchmark, key=_ROW, least_words=WINDOW)
+    found.where(F.col("n_hit") > 0).select(_ROW).write.parquet(hits)
     # Read back, the hits have a known size: if they are few, Spark sends them to the texts and shuffles no text.
     return marked.join(spark.read.parquet(hits), _ROW, "left_anti").select(*docs.columns)
 

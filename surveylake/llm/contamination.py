@@ -126,19 +126,19 @@ def _item_windows(words: np.ndarray) -> Iterator[tuple]:
     yield prints, full, np.arange(len(full)), width
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", least_words: int = 1) -> DataFrame:
     """How far each document repeats benchmark items.
 
     ``documents`` needs ``key`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns are ignored. An
-    item's windows are its runs of ten words, or all its words if it has fewer. Returns per document ``key``, ``n_words``,
-    ``n_hit`` (words inside an occurrence of some window) and ``items`` (the ids of the items with such windows, as
-    sorted strings; an item without id is found but not listed). Null and empty texts have no words; rows equal in key
-    and words are one document.
+    item's windows are its runs of ten words, or all its words if it has fewer; items under ``least_words`` have none.
+    Returns per document ``key``, ``n_words``, ``n_hit`` (words inside an occurrence of some window) and ``items`` (the ids
+    of the items with such windows, as sorted strings; an item without id is found but not listed). Null and empty texts
+    have no words; rows equal in key and words are one document.
     """
     spark = documents.sparkSession
     items = benchmark.select("item_id", _marked(_item_windows)("text").alias("marked")).select(
         F.col("item_id").cast("string").alias("item_id"), F.inline("marked.windows")
-    )
+    ).where(F.col("words") >= least_words)
     known = items.groupBy("print", "window", "words").agg(F.collect_set("item_id").alias("items"))
     widths = sorted(row["words"] for row in items.select("words").distinct().collect())  # ten values at most
     in_filter = _fingerprint_filter(items)
