@@ -49,15 +49,16 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_written_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops documents in which no language is written; gives documents without a label the predicted one."""
+    """Drops documents in which no language is written; gives documents without a label the predicted one.
+
+    If no document has a label to learn from, labels stay missing.
+    """
     _limit_batches(spark)
     model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn(_ROW, language_column(spark, model, "text")["lang"])
-    return (
-        found.where(F.col(_ROW) != UNDETERMINED).withColumn("lang", F.coalesce("lang", _ROW)).select(*docs.columns)
-        if model.languages
-        else docs
-    )
+    return found.where(F.col(_ROW) != UNDETERMINED).withColumn("lang", F.coalesce("lang", _ROW)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

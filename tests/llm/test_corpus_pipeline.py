@@ -11,3 +11,10 @@ def test_short_benchmark_items_drop_nothing(spark, tmp_path):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(1, "Oh yes.", "en", 7), (2, f"Count {long_item}!", "en", 55)], DOCUMENTS)
     assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_texts_without_letters_go_without_any_label(spark):
+    texts = [None, "", "12 ²!", "some words", "слово"]
+    docs = spark.createDataFrame([(i, text, None, 0) for i, text in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.keep_written_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(3, None), (4, None)]
