@@ -147,15 +147,18 @@ def learn_languages(
     """Learn context trees from a bounded sample of labelled rows.
 
     ``labelled`` needs ``text``, ``lang`` and the column ``key``, whose hash picks ``documents_per_language`` rows of each
-    language among those of at most ``longest`` bytes. So the driver receives at most their product in bytes for each
-    language. Rows without text, language or key teach nothing.
+    language. Where too few have at most ``longest`` bytes, longer ones teach by their first ``longest`` bytes. So the driver
+    receives at most their product in bytes for each language. Rows without text, language or key teach nothing.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
-    usable = labelled.select(key, "lang", "text").where(
-        F.col("lang").isNotNull() & F.col(key).isNotNull() & (F.octet_length("text") <= longest)
+    first = Window.partitionBy("lang").orderBy("long", F.xxhash64(key), key)
+    usable = labelled.where(F.col("lang").isNotNull() & F.col(key).isNotNull() & F.col("text").isNotNull()).select(
+        key,
+        "lang",
+        (F.octet_length("text") > longest).alias("long"),
+        F.substring(F.col("text").cast("binary"), 1, longest).alias("text"),
     )
     picked = (
-        usable.select(key, "lang")
+        usable.select(key, "lang", "long")
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= documents_per_language)
         .select(key)
@@ -163,7 +166,7 @@ def learn_languages(
     )
     texts: dict[str, list[bytes]] = {}
     for row in usable.join(F.broadcast(picked), key, "left_semi").select("lang", "text").toLocalIterator():
-        texts.setdefault(row["lang"], []).append(row["text"].encode())
+        texts.setdefault(row["lang"], []).append(bytes(row["text"]))
     return LanguageModel(texts)
 
 
