@@ -148,24 +148,27 @@ def learn_languages(
 
     ``labelled`` needs ``text``, ``lang`` and the column ``key``, whose hash picks ``documents_per_language`` rows of each
     language. Where too few have at most ``longest`` bytes, longer ones teach by their first ``longest`` bytes. So the driver
-    receives at most their product in bytes for each language. Rows without text, language or key teach nothing.
+    receives at most their product in bytes for each language. Rows without text, language or key teach nothing; of rows
+    that share key and language one does.
     """
-    first = Window.partitionBy("lang").orderBy("long", F.xxhash64(key), key)
+    first = Window.partitionBy("lang").orderBy("row.long", F.xxhash64(key), key)
     usable = labelled.where(F.col("lang").isNotNull() & F.col(key).isNotNull() & F.col("text").isNotNull()).select(
         key,
         "lang",
         (F.octet_length("text") > longest).alias("long"),
         F.substring(F.col("text").cast("binary"), 1, longest).alias("text"),
-    )
+    ).withColumn("hash", F.xxhash64("text"))
     picked = (
-        usable.select(key, "lang", "long")
+        usable.groupBy(key, "lang")
+        .agg(F.min(F.struct("long", "hash")).alias("row"))
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= documents_per_language)
-        .select(key)
-        .distinct()
+        .select(key, "lang", "row.hash")
     )
+    same = [key, "lang", "hash"]
+    fetched = usable.join(F.broadcast(picked), same, "left_semi").dropDuplicates(same).select("lang", "text")
     texts: dict[str, list[bytes]] = {}
-    for row in usable.join(F.broadcast(picked), key, "left_semi").select("lang", "text").toLocalIterator():
+    for row in fetched.toLocalIterator():
         texts.setdefault(row["lang"], []).append(bytes(row["text"]))
     return LanguageModel(texts)
 
