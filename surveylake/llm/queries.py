@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from surveylake.llm.byte_pairs import BytePairColumns
 from surveylake.llm.contamination import find_contamination
 from surveylake.llm.languages import language_column, learn_languages
+from surveylake.llm.lexical_search import rank_documents
 from surveylake.llm.main_text import main_text_column
 from surveylake.llm.neighbours import nearest_neighbours
 from surveylake.llm.repeats import remove_repeats
 from surveylake.llm.secrets import PATTERNS, secret_spans
+from surveylake.llm.sharding import write_shards
 from surveylake.llm.simhash import near_duplicates
 from surveylake.llm.web_archive import archive_pages, read_archive
 from surveylake.sources.storage import shared_folder
@@ -129,3 +131,25 @@ def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeats(_table(spark, source, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def search_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return rank_documents(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+
+
+def shard_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's place in eight random shards of equal length, read back from the cluster's shared folder."""
+    path = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
+    place_in_file = F.struct("_metadata.file_name", "_metadata.row_index")
+    shards = write_shards(_table(spark, source, "documents"), path, 8, F.octet_length("text"), place_in_file)
+    text = F.coalesce("record.text", F.lit(""))
+    return shards.select(
+        "record.doc_id",
+        (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
