@@ -14,32 +14,16 @@ from pyspark.sql import functions as F
 from surveylake.model import CodeList
 
 
-def _integer_text_sql(trimmed: str) -> str:
-    """SQL: trimmed text is an optional minus sign and ASCII digits that fit an INT.
-
-    Spark's cast succeeds on exactly those texts plus a leading ``+`` and
-    surrounding control characters (0x00-0x1F, 0x7F); requiring the first
-    character to be a digit or ``-`` and the last a digit rules those out.
-    """
-    first, last = f"substr({trimmed}, 1, 1)", f"substr({trimmed}, -1, 1)"
-    return (
-        f"(try_cast({trimmed} AS INT) IS NOT NULL AND ({first} BETWEEN '0' AND '9' OR {first} = '-') "
-        f"AND {last} BETWEEN '0' AND '9')"
-    )
-
-
-def integer_code_sql(raw: str) -> str:
+def integer_code_sql(raw: str, strict: bool = True) -> str:
     """Raw answer text → INT as SQL text: blanks trimmed, leading zeros ignored (``'036 '`` → 36).
 
-    An ANSI cast: text that does not type as an INT (letters, decimals, an
-    empty string, values beyond 32 bits) fails the job; NULL stays NULL.
-    Jobs that type codes call :func:`require_ansi` first, so the failure
-    never silently becomes NULL.  The cast also accepts a leading ``+`` and
-    surrounding control characters; :func:`is_integer_text` counts those as
-    malformed, so the format check still reports them.  Testing each
-    character while typing would triple the cost of curation.
+    Text counts as an integer if, without blanks and control characters around
+    it, it is an optional sign and ASCII digits that fit 32 bits; NULL stays
+    NULL.  Other text (letters, decimals, an empty string) fails the job, or
+    becomes NULL if not ``strict``.  Strict casts need an ANSI session, see
+    :func:`require_ansi`.
     """
-    return f"CAST(trim({raw}) AS INT)"
+    return f"{'CAST' if strict else 'try_cast'}(trim({raw}) AS INT)"
 
 
 def integer_code(column: str) -> Column:
@@ -59,13 +43,9 @@ def quote(name: str) -> str:
 
 
 def is_integer_text(column: str) -> Column:
-    """TRUE when the named column's trimmed text is an optional minus sign and digits that fit an INT.
-
-    NULL input gives NULL.  Used by the pre-curation format check; it is the
-    same test :func:`integer_code` applies before typing.
-    """
+    """TRUE when the named column's text types as an integer by the rule of :func:`integer_code_sql`; NULL gives NULL."""
     raw = quote(column)
-    return F.expr(f"CASE WHEN {raw} IS NOT NULL THEN {_integer_text_sql(f'trim({raw})')} END")
+    return F.expr(f"CASE WHEN {raw} IS NOT NULL THEN {integer_code_sql(raw, strict=False)} IS NOT NULL END")
 
 
 def decode(code: Column, codes: CodeList | Mapping[int | str, str], default: str | None = None) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from surveylake.functions.rates import percent, round_units, weighted_percent
 from surveylake.health_survey import HEALTH_SURVEY, MONTHLY, PERIOD, REGIONAL, period_label
 from surveylake.model import MartSpec, Survey
-from surveylake.plans.layers import age_is_valid, raw_with_age, typed_codes
+from surveylake.plans.layers import age_is_valid, typed_codes
 from surveylake.plans.marts import grouping_columns
 
 # The design weight column and how many decimals its text may carry.
@@ -51,7 +51,7 @@ def weighted_rows(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     present = {c.lower(): c for c in raw.columns}
     if WEIGHT not in present:
         raise ValueError(f"raw layer lacks the design weight {WEIGHT}")
-    typed = typed_codes(raw_with_age(raw, survey), survey, keep=(WEIGHT,)).where(age_is_valid(survey))
+    typed = typed_codes(raw, survey, keep=(WEIGHT,)).where(age_is_valid(survey))
     return typed.withColumn(_WEIGHT_UNITS, weight_units(F.col(WEIGHT))).drop(WEIGHT)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from surveylake.functions.codes import integer_code_sql, quote, require_ansi, sql_literal
+from surveylake.functions.codes import integer_code_sql, is_integer_text, quote, require_ansi, sql_literal
 from surveylake.health_survey import HEALTH_SURVEY, NOT_INFORMED, PERIOD
 from surveylake.model import Survey
 from surveylake.operators.ordering import union_periods
@@ -89,19 +89,34 @@ def curated_from_extracts(extracts: Sequence[tuple[str, DataFrame]], survey: Sur
     return build_curated(build_raw(extracts, survey, [v.raw for v in survey.variables]), survey)
 
 
-def typed_codes(raw: DataFrame, survey: Survey = HEALTH_SURVEY, keep: Sequence[str] = ()) -> DataFrame:
+def typed_codes(
+    raw: DataFrame, survey: Survey = HEALTH_SURVEY, keep: Sequence[str] = (), strict: bool = True
+) -> DataFrame:
     """The mapped variables renamed and cast to INT, plus the period and any ``keep`` columns as they are.
 
-    Fails early, naming them, when any mapped variable is absent.
+    Fails early, naming them, when any mapped variable is absent.  A malformed
+    code in any of them fails the job, also on a row that a later filter drops
+    and in a column that the job doesn't use; without ``strict`` it becomes NULL.
     """
     missing = missing_variables(raw, survey.variables)
     if missing:
         raise ValueError(f"raw layer lacks variables needed for curation: {', '.join(missing)}")
     require_ansi(raw.sparkSession)
     present = {c.lower(): c for c in raw.columns}
-    exprs = [f"{integer_code_sql(quote(present[v.raw.lower()]))} AS {quote(v.curated)}" for v in survey.variables]
+    codes = {present[v.raw.lower()]: v.curated for v in survey.variables}
+    checked = refuse_malformed(raw, list(codes)) if strict else raw
+    exprs = [f"{integer_code_sql(quote(c), strict)} AS {quote(name)}" for c, name in codes.items()]
     kept = [f"{quote(present[c.lower()])} AS {quote(c)}" for c in keep]
-    return raw.selectExpr(*exprs, f"{quote(present[PERIOD.lower()])} AS {quote(PERIOD)}", *kept)
+    return checked.selectExpr(*exprs, f"{quote(present[PERIOD.lower()])} AS {quote(PERIOD)}", *kept)
+
+
+def refuse_malformed(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows of ``raw``; the job fails, naming the first one, if a value of ``columns`` is not an integer.
+
+    The test is a filter, so it is made on every row whatever the job selects.
+    """
+    found = F.coalesce(*[F.when(~is_integer_text(c), F.concat(F.lit(f"{c} = "), F.col(c))) for c in columns])
+    return raw.where(found.isNull() | F.raise_error(F.concat(F.lit("answer code is not an integer: "), found)).cast("boolean"))
 
 
 def age_is_valid(survey: Survey = HEALTH_SURVEY) -> Column:
@@ -127,7 +142,7 @@ def build_curated(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     Repeated lines stay; the period label comes from the period, not from the
     interview month.
     """
-    return label(typed_codes(raw_with_age(raw, survey), survey).where(age_is_valid(survey)), survey)
+    return label(typed_codes(raw, survey).where(age_is_valid(survey)), survey)
 
 
 def raw_with_age(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:

@@ -527,8 +527,8 @@ CODE_FORMAT_CHECK = (
     "SELECT ano_mes, variavel, linhas, nulos, invalidos FROM ("
     + " UNION ALL ".join(
         f"SELECT ano_mes, '{v}' AS variavel, {i} AS i, count(*) AS linhas, count(*) FILTER (WHERE {v} IS NULL) AS nulos, "
-        f"count(*) FILTER (WHERE {v} IS NOT NULL AND (NOT regexp_full_match(trim({v}), '-?[0-9]+') "
-        f"OR TRY_CAST(trim({v}) AS INTEGER) IS NULL)) AS invalidos FROM raw_survey GROUP BY ano_mes"
+        f"count(*) FILTER (WHERE {v} IS NOT NULL AND (NOT regexp_full_match({v}, '[\\x00-\\x20\\x7F]*[+-]?[0-9]+[\\x00-\\x20\\x7F]*') "
+        f"OR TRY_CAST(regexp_extract({v}, '[+-]?[0-9]+') AS INTEGER) IS NULL)) AS invalidos FROM raw_survey GROUP BY ano_mes"
         for i, v in enumerate(_RAW_VARIABLES)
     )
     + ") ORDER BY ano_mes, i"

@@ -87,6 +87,20 @@ def test_non_integer_code_fails_the_job(spark):
         curate(spark, [person(a002="abc")]).collect()
 
 
+@pytest.mark.parametrize("answers", [{"a003": "x"}, {"a003": "x", "a002": None}, {"e001": "1.0", "a002": "-1"}])
+def test_malformed_code_fails_jobs_that_do_not_use_it(spark, answers):
+    curated = curate(spark, [person(), person(**answers)])
+    with pytest.raises(PySparkException, match="not an integer"):
+        curated.count()
+    with pytest.raises(PySparkException, match="not an integer"):
+        curated.select("uf").collect()
+
+
+def test_signs_and_control_characters_are_typed(spark):
+    row = curate(spark, [person(a002="\t+36 ", a003="2\n")]).first()
+    assert (row.idade, row.sexo) == (36, 2)
+
+
 def test_missing_variable_fails_early_naming_it(spark):
     raw = build_raw([("202009", extract(spark, [person()]))]).drop("b006")
     with pytest.raises(ValueError, match="b006"):

@@ -70,15 +70,15 @@ def test_integer_text_check(spark):
     assert [r[0] for r in df.select(is_integer_text("c")).collect()] == [True, True, False, False, None, True, False]
 
 
-# Texts a cast accepts or nearly accepts: signs, tabs and other control or Unicode blanks, non-ASCII digits,
-# decimals, exponents, the INT limits and one past them.
+# Signs, tabs and other control or Unicode blanks, non-ASCII digits, decimals, exponents, the INT limits and one past them.
 TRICKY = ["+1", "\t1", "1\t", " 1 ", "01", "-0", "--1", "-", "", "  ", "1 2", "1.0", "1.", ".5", "\u0661", "\u00a01",
           "1\u2003", "0x1", "1e2", "+", "-+1", "2147483647", "2147483648", "-2147483648", "-2147483649", "\n7\n", "007 "]
+AROUND = "".join(map(chr, range(0x21))) + "\x7f"
 
 
 def _valid(text):
-    t = text.strip(" ")
-    return bool(re.fullmatch(r"-?[0-9]+", t, flags=re.ASCII)) and -(2**31) <= int(t) < 2**31
+    t = text.strip(AROUND)
+    return bool(re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII)) and -(2**31) <= int(t) < 2**31
 
 
 @settings(max_examples=40, deadline=None)
@@ -89,29 +89,16 @@ def test_integer_text_agrees_with_the_rule(spark, texts):
     assert [r[0] for r in df.select(is_integer_text("c")).collect()] == [_valid(v) for v in values]
 
 
-def _tolerated(text):
-    """Malformed by the rule, yet typed by the cast: a leading + or surrounding control characters."""
-    core = text.strip(" ").strip("".join(map(chr, range(0x20))) + "\x7f")
-    return not _valid(text) and bool(re.fullmatch(r"\+?-?[0-9]+", core, flags=re.ASCII)) and _valid(core.lstrip("+"))
-
-
 def test_integer_code_types_valid_text_and_fails_on_the_rest(spark):
     valid = [v for v in TRICKY if _valid(v)]
+    assert {"+1", "\t1", "1\t", "\n7\n"} < {*valid}
     df = spark.createDataFrame([(v,) for v in valid] + [(None,)], "c string")
-    assert [r[0] for r in df.select(integer_code("c")).collect()] == [int(v.strip(" ")) for v in valid] + [None]
-    for bad in [v for v in TRICKY if not _valid(v) and not _tolerated(v)]:
+    assert [r[0] for r in df.select(integer_code("c")).collect()] == [int(v.strip(AROUND)) for v in valid] + [None]
+    for bad in [v for v in TRICKY if not _valid(v)]:
         with pytest.raises(PySparkException):
             spark.createDataFrame([(bad,)], "c string").select(integer_code("c")).collect()
 
 
-def test_integer_code_tolerates_only_a_plus_sign_and_control_characters(spark):
-    tolerated = [v for v in TRICKY if _tolerated(v)]
-    assert tolerated == ["+1", "\t1", "1\t", "\n7\n"]
-    df = spark.createDataFrame([(v,) for v in tolerated], "c string")
-    assert [r[0] for r in df.select(integer_code("c"), is_integer_text("c")).collect()] == [1, 1, 1, 7]
-    assert [r[0] for r in df.select(is_integer_text("c")).collect()] == [False] * 4
-
-
 def test_read_csv_strips_bom_and_lowercases(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_text("﻿UF,A002,B0011\n35,036,\n,40,1\n", encoding="utf-8")

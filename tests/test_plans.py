@@ -3,7 +3,7 @@
 import re
 
 from surveylake import jobs
-from surveylake.health_survey import MONTHLY
+from surveylake.health_survey import MONTHLY, VARIABLES
 from surveylake.plans.marts import aggregate_grains, build_mart
 from surveylake.health_survey import MARTS
 
@@ -30,8 +30,7 @@ def test_monthly_mart_reads_only_its_columns(spark, sf0001, capsys):
     assert len(schemas) == 3
     for schema in schemas:
         cols = {c.split(":")[0] for c in schema.split(",")}
-        assert "capital" not in cols and "estrato" not in cols and "a003" not in cols
-        assert {"a002", "b0011", "c001"} <= cols
+        assert cols == {v.raw for v in VARIABLES}  # all codes that curation checks, and nothing else
     assert hash_exchanges(text) == 1
     assert "EvalPython" not in text
 
@@ -43,11 +42,6 @@ def test_all_marts_share_one_scan(spark, sf0001, capsys):
     assert hash_exchanges(text) == 1
 
 
-def test_age_filter_reaches_the_scan(spark, sf0001, capsys):
-    text = plan(jobs.curated_rows(spark, sf0001), capsys)
-    assert "IsNotNull(a002)" in text or "isnotnull(a002" in text
-
-
 def read_columns(text):
     return [{c.split(":")[0] for c in s.split(",")} for s in re.findall(r"ReadSchema: struct<([^>]*)>", text)]
 
