@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from surveylake.model import CodeList
 
 
-def integer_code_sql(raw: str, strict: bool = True) -> str:
+def integer_code_sql(raw: str) -> str:
     """Raw answer text → INT as SQL text: blanks trimmed, leading zeros ignored (``'036 '`` → 36).
 
     Text counts as an integer if, without blanks and control characters around
     it, it is an optional sign and ASCII digits that fit 32 bits; NULL stays
-    NULL.  Other text (letters, decimals, an empty string) fails the job, or
-    becomes NULL if not ``strict``.  Strict casts need an ANSI session, see
-    :func:`require_ansi`.
+    NULL.  Other text (letters, decimals, an empty string) fails the job under
+    ANSI casts, see :func:`require_ansi`.
     """
-    return f"{'CAST' if strict else 'try_cast'}(trim({raw}) AS INT)"
+    return f"CAST(trim({raw}) AS INT)"
+
+
+def integer_or_null_sql(raw: str) -> str:
+    """As :func:`integer_code_sql`, but other text becomes NULL; for tests of a code before it is typed."""
+    return f"try_cast(trim({raw}) AS INT)"
 
 
 def integer_code(column: str) -> Column:
@@ -45,7 +49,7 @@ def quote(name: str) -> str:
 def is_integer_text(column: str) -> Column:
     """TRUE when the named column's text types as an integer by the rule of :func:`integer_code_sql`; NULL gives NULL."""
     raw = quote(column)
-    return F.expr(f"CASE WHEN {raw} IS NOT NULL THEN {integer_code_sql(raw, strict=False)} IS NOT NULL END")
+    return F.expr(f"CASE WHEN {raw} IS NOT NULL THEN {integer_or_null_sql(raw)} IS NOT NULL END")
 
 
 def decode(code: Column, codes: CodeList | Mapping[int | str, str], default: str | None = None) -> Column:

@@ -36,7 +36,7 @@ from surveylake.model import MartSpec
 from surveylake.operators.aggregations import distinct_periods as _distinct_periods
 from surveylake.operators.aggregations import layer_summary, period_counts, rejection_audit as _rejection_audit
 from surveylake.operators.ordering import union_all
-from surveylake.plans import analysis, audits, estimates, insights, panel
+from surveylake.plans import analysis, audits, comparisons, drift, estimates, households, insights, panel, precision
 from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, curated_schema, typed_codes
 from surveylake.plans.marts import build_mart
 from surveylake.plans.pipeline import (
@@ -165,6 +165,18 @@ def code_format_check(spark: SparkSession, source: str) -> DataFrame:
     return audits.code_format_check(raw_layer(spark, source))
 
 
+def quarantine_rejected_rows(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
+    """Curates a delivery that holds malformed codes: bad rows are set aside with their reasons, the rest is curated."""
+    _, extracts = read_source_extracts(spark, source)
+    return pipeline.curate_and_set_aside(spark, _lake(spark, lake), extracts)
+
+
+def answer_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Per month and raw column: values new and gone since the month before, and how far the answers moved."""
+    _, extracts = read_source_extracts(spark, source)
+    return drift.answer_drift(build_raw(extracts), [period for period, _ in extracts])
+
+
 def curated_period_rows(spark: SparkSession, source: str, period: str = analysis.LAST_PERIOD, lake: Lake | None = None) -> DataFrame:
     """One period of the stored curated layer, read back with its declared types."""
     if lake is None:
@@ -476,6 +488,32 @@ def weighted_regional_estimates(spark: SparkSession, source: str) -> DataFrame:
     return estimates.regional_estimates(_weighted_rows(spark, source))
 
 
+def indicator_precision(spark: SparkSession, source: str) -> DataFrame:
+    """Standard error and 95% interval of every monthly indicator, from the weights, strata and sampling units."""
+    _, extracts = read_source_extracts(spark, source)
+    return precision.indicator_precision(build_raw(extracts, columns=precision.precision_columns()))
+
+
+# --- comparisons --------------------------------------------------------------------------------
+
+
+def household_spread(spark: SparkSession, source: str) -> DataFrame:
+    """Whether living with a symptomatic person raised the chance of having symptoms in the next month."""
+    _, extracts = read_source_extracts(spark, source)
+    raw = build_raw(extracts, columns=households.household_columns())
+    return households.household_spread(raw, [period for period, _ in extracts])
+
+
+def adjusted_symptom_odds(spark: SparkSession, source: str) -> DataFrame:
+    """How work, isolation, health plans and aid go with symptoms, with month, region, age and sex held equal."""
+    return comparisons.adjusted_symptom_odds(curated_rows(spark, source))
+
+
+def standardised_state_rates(spark: SparkSession, source: str) -> DataFrame:
+    """The states' health indicators as if all had the same mix of ages and sexes."""
+    return comparisons.standardised_state_rates(curated_rows(spark, source))
+
+
 # --- the whole statement set over registered marts -----------------------------------------------
 
 

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from surveylake.functions.codes import integer_code_sql, is_integer_text, quote, require_ansi, sql_literal
+from surveylake.functions.codes import (
+    integer_code_sql,
+    integer_or_null_sql,
+    is_integer_text,
+    quote,
+    require_ansi,
+    sql_literal,
+)
 from surveylake.health_survey import HEALTH_SURVEY, NOT_INFORMED, PERIOD
 from surveylake.model import Survey
 from surveylake.operators.ordering import union_periods
@@ -90,13 +97,14 @@ def curated_from_extracts(extracts: Sequence[tuple[str, DataFrame]], survey: Sur
 
 
 def typed_codes(
-    raw: DataFrame, survey: Survey = HEALTH_SURVEY, keep: Sequence[str] = (), strict: bool = True
+    raw: DataFrame, survey: Survey = HEALTH_SURVEY, keep: Sequence[str] = (), check: bool = True
 ) -> DataFrame:
     """The mapped variables renamed and cast to INT, plus the period and any ``keep`` columns as they are.
 
     Fails early, naming them, when any mapped variable is absent.  A malformed
     code in any of them fails the job, also on a row that a later filter drops
-    and in a column that the job doesn't use; without ``strict`` it becomes NULL.
+    and in a column that the job doesn't use.  Only rows without a malformed
+    code can go without that ``check``.
     """
     missing = missing_variables(raw, survey.variables)
     if missing:
@@ -104,8 +112,8 @@ def typed_codes(
     require_ansi(raw.sparkSession)
     present = {c.lower(): c for c in raw.columns}
     codes = {present[v.raw.lower()]: v.curated for v in survey.variables}
-    checked = refuse_malformed(raw, list(codes)) if strict else raw
-    exprs = [f"{integer_code_sql(quote(c), strict)} AS {quote(name)}" for c, name in codes.items()]
+    checked = refuse_malformed(raw, list(codes)) if check else raw
+    exprs = [f"{integer_code_sql(quote(c))} AS {quote(name)}" for c, name in codes.items()]
     kept = [f"{quote(present[c.lower()])} AS {quote(c)}" for c in keep]
     return checked.selectExpr(*exprs, f"{quote(present[PERIOD.lower()])} AS {quote(PERIOD)}", *kept)
 
@@ -116,7 +124,17 @@ def refuse_malformed(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     The test is a filter, so it is made on every row whatever the job selects.
     """
     found = F.coalesce(*[F.when(~is_integer_text(c), F.concat(F.lit(f"{c} = "), F.col(c))) for c in columns])
-    return raw.where(found.isNull() | F.raise_error(F.concat(F.lit("answer code is not an integer: "), found)).cast("boolean"))
+    failure = F.raise_error(F.concat(F.lit("answer code is not an integer: "), found)).cast("boolean")
+    return raw.where(_untracked(found.isNull() | failure))
+
+
+def _untracked(condition: Column) -> Column:
+    """The same condition, but one that Spark doesn't carry through the plan as a known fact.
+
+    Spark notes such facts once for each combination of old and new column names. With a condition on twenty renamed
+    columns that is a million times. It leaves out conditions with a random part; this one is never true.
+    """
+    return condition | (F.rand() < 0)
 
 
 def age_is_valid(survey: Survey = HEALTH_SURVEY) -> Column:
@@ -157,3 +175,31 @@ def raw_with_age(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     if source.lower() not in present:
         return raw
     return raw.where(F.col(present[source.lower()]).isNotNull())
+
+
+def code_problems(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> Column:
+    """What keeps a raw row from being curated: an array of ``variavel, valor, motivo``, empty for a good row.
+
+    ``motivo`` is ``invalid`` for text that is not an integer, and ``missing`` or ``negative`` for such an age.
+    """
+    present = {c.lower(): c for c in raw.columns}
+    found = []
+    for v in survey.variables:
+        name = present[v.raw.lower()]
+        reason = F.when(~is_integer_text(name), "invalid")
+        if v.curated == survey.age_column:
+            negative = F.expr(integer_or_null_sql(quote(name))) < 0
+            reason = reason.when(F.col(name).isNull(), "missing").when(negative, "negative")
+        problem = F.struct(F.lit(v.raw.lower()).alias("variavel"), F.col(name).alias("valor"), reason.alias("motivo"))
+        found.append(problem)
+    return F.filter(F.array(*found), lambda p: p["motivo"].isNotNull())
+
+
+def rejected_rows(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """One row per raw row and problem that keeps it from being curated, with the line's identity as delivered."""
+    return raw.select(PERIOD, "upa", "v1008", "a001", F.inline(code_problems(raw, survey)))
+
+
+def build_accepted(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """Curated layer of the rows without a problem; unlike :func:`build_curated`, a malformed code stops nothing."""
+    return label(typed_codes(raw.where(_untracked(F.size(code_problems(raw, survey)) == 0)), survey, check=False), survey)

@@ -26,10 +26,12 @@ from surveylake.model import MartSpec, Survey
 from surveylake.operators.ordering import union_all
 from surveylake.plans.layers import (
     age_is_valid,
+    build_accepted,
     build_raw,
     curated_schema,
     label,
     raw_schema,
+    rejected_rows,
     typed_codes,
 )
 from surveylake.plans.marts import build_marts
@@ -39,6 +41,7 @@ from surveylake.sources.storage import export_csv, read_layer, replace_partition
 
 RAW_TABLE = "raw_survey"
 CURATED_TABLE = "curated_survey"
+REJECTED_TABLE = "rejected_survey"
 DEFAULT_DATABASE = "survey_marts"
 LAKE_SETTING = "surveylake.lake"
 
@@ -61,6 +64,10 @@ class Lake:
     def curated(self) -> str:
         return self._path(CURATED_TABLE)
 
+    @property
+    def rejected(self) -> str:
+        return self._path(REJECTED_TABLE)
+
     def mart(self, table: str) -> str:
         return self._path("marts", table)
 
@@ -172,6 +179,24 @@ def curate(
     return {"rows_before": before, "rows_after": after, "rows_removed": before - after}
 
 
+def curate_and_set_aside(
+    spark: SparkSession, lake: Lake, extracts: Sequence[tuple[str, DataFrame]], survey: Survey = HEALTH_SURVEY
+) -> DataFrame:
+    """Curates the rows without problems and sets the others aside with their reasons; returns the rejected ones.
+
+    Both are stored by period and replaced for the given ones, so each period's rejected rows (counted once) and curated
+    rows add up to those delivered.  Each output is one map-only pass that reads its own few columns.
+    """
+    periods = [period for period, _ in extracts]
+    identity = ["upa", "v1008", "a001"]
+    raw = build_raw(extracts, survey, [*(v.raw for v in survey.variables), *identity])
+    rejected = rejected_rows(raw, survey)
+    replace_partitions(rejected, lake.rejected, periods)
+    replace_partitions(build_accepted(raw, survey), lake.curated, periods)
+    register_layers(spark, lake, survey, tables=(CURATED_TABLE,))
+    return read_layer(spark, lake.rejected, rejected.schema)
+
+
 def store_marts(
     spark: SparkSession,
     lake: Lake,
