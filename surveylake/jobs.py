@@ -36,9 +36,22 @@ from surveylake.model import MartSpec
 from surveylake.operators.aggregations import distinct_periods as _distinct_periods
 from surveylake.operators.aggregations import layer_summary, period_counts, rejection_audit as _rejection_audit
 from surveylake.operators.ordering import union_all
-from surveylake.plans import analysis, audits, comparisons, drift, estimates, households, insights, panel, precision
+from surveylake.plans import (
+    analysis,
+    audits,
+    comparisons,
+    deliveries,
+    drift,
+    estimates,
+    households,
+    insights,
+    panel,
+    precision,
+    reports,
+)
 from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, curated_schema, typed_codes
 from surveylake.plans.marts import build_mart
+from surveylake.plans.marts import build_marts as build_mart_set
 from surveylake.plans.pipeline import (
     RAW_TABLE,
     Lake,
@@ -202,7 +215,7 @@ def curated_preview(spark: SparkSession, source: str, n: int = 100, lake: Lake |
 
 def _stored_mart(spark: SparkSession, source: str, spec: MartSpec, lake: Lake | None) -> DataFrame:
     lake = _lake(spark, lake)
-    stored = pipeline.store_marts(spark, lake, curated_rows(spark, source), (spec,))
+    stored = pipeline.store_marts(spark, lake, build_mart_set(curated_rows(spark, source), (spec,)))
     return stored[spec.table].orderBy(*[F.col(c).asc_nulls_first() for c in spec.order])
 
 
@@ -241,7 +254,7 @@ def build_marts(spark: SparkSession, source: str, lake: Lake | None = None) -> D
     if lake is None:
         lake = new_lake(spark)
         build_curated_stored(spark, source, lake)
-    pipeline.store_marts(spark, lake, read_curated(spark, lake))
+    pipeline.store_marts(spark, lake, pipeline.marts_from_counts(spark, lake))
     return stored_counts(spark, lake, [m.table for m in HEALTH_SURVEY.marts])
 
 
@@ -262,6 +275,28 @@ def refresh_period(spark: SparkSession, source: str, period: str = analysis.LAST
     return pipeline.refresh_period(spark, source, lake, period)
 
 
+def update_marts_weekly(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
+    """Keeps all six marts current from weekly deliveries, without reading earlier person-level rows again.
+
+    Each extract's rows of one interview week (``v1012``) are a delivery.  Those that the lake has not taken yet are taken
+    in order; :func:`~surveylake.plans.deliveries.take_delivery` takes a corrected one again.  Returns the size of every
+    mart after every delivery.
+    """
+    _, extracts = read_source_extracts(spark, source)
+    return deliveries.take_new_deliveries(spark, _lake(spark, lake), extracts)
+
+
+def publish_reports(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
+    """Stores every analysis report as a table for dashboards, from stored layers alone; returns their row counts.
+
+    Without a lake, a fresh one is first filled from the extracts.
+    """
+    if lake is None:
+        lake = new_lake(spark)
+        pipeline.run_all_layers(spark, source, lake)
+    return reports.publish_reports(spark, lake)
+
+
 def register_tables(spark: SparkSession, source: str, lake: Lake | None = None) -> DataFrame:
     """Declares the stored layers and marts as catalog tables; partition counts as visible."""
     if lake is None:
@@ -274,7 +309,7 @@ def export_mart_csv(spark: SparkSession, source: str, lake: Lake | None = None)
     """Exports every mart as one sorted header CSV with a BOM; rows written per mart."""
     if lake is None:
         lake = new_lake(spark)
-        pipeline.store_marts(spark, lake, curated_rows(spark, source), export=False, register=False)
+        pipeline.store_marts(spark, lake, build_mart_set(curated_rows(spark, source)), export=False, register=False)
     return export_marts(spark, lake)
 
 
@@ -282,15 +317,13 @@ def list_marts(spark: SparkSession, source: str, lake: Lake | None = None) -> Da
     """Mart tables declared in the lake's database after a build."""
     if lake is None:
         lake = new_lake(spark)
-        pipeline.store_marts(spark, lake, curated_rows(spark, source))
+        pipeline.store_marts(spark, lake, build_mart_set(curated_rows(spark, source)))
     return analysis.list_marts(spark, lake.database)
 
 
 def mart_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Row count of each mart, stacked in mart order."""
-    from surveylake.plans.marts import build_marts as _build
-
-    marts = _build(curated_rows(spark, source))
+    marts = build_mart_set(curated_rows(spark, source))
     return analysis.mart_row_counts(marts)
 
 
@@ -437,17 +470,13 @@ def state_symptom_pivot(spark: SparkSession, source: str) -> DataFrame:
 
 def reconcile_mart_totals(spark: SparkSession, source: str) -> DataFrame:
     """Every mart's people total per month against the curated row count."""
-    from surveylake.plans.marts import build_marts as _build
-
     curated = curated_rows(spark, source)
-    return audits.reconcile_mart_totals(curated, _build(curated))
+    return audits.reconcile_mart_totals(curated, build_mart_set(curated))
 
 
 def regional_rollup_check(spark: SparkSession, source: str) -> DataFrame:
     """The regional mart summed over states against the monthly mart."""
-    from surveylake.plans.marts import build_marts as _build
-
-    marts = _build(curated_rows(spark, source), (REGIONAL, MONTHLY))
+    marts = build_mart_set(curated_rows(spark, source), (REGIONAL, MONTHLY))
     return audits.regional_rollup_check(marts[REGIONAL.table], marts[MONTHLY.table])
 
 

@@ -109,6 +109,27 @@ def aggregate_grains(curated: DataFrame, specs: Sequence[MartSpec], survey: Surv
     )
 
 
+def _grain_columns(specs: Sequence[MartSpec], survey: Survey) -> list[str]:
+    return list(dict.fromkeys(c for s in specs for c in grouping_columns(s, survey)))
+
+
+def merge_counts(counts: DataFrame, specs: Sequence[MartSpec] = MARTS, survey: Survey = HEALTH_SURVEY) -> DataFrame:
+    """Buffers of :func:`aggregate_grains` over several sets of rows, added up as if the rows had been counted together."""
+    keys = [*_grain_columns(specs, survey), "_grain"]
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys])
+
+
+def marts_of(shared: DataFrame, specs: Sequence[MartSpec] = MARTS, survey: Survey = HEALTH_SURVEY) -> dict[str, DataFrame]:
+    """The marts that buffers of :func:`aggregate_grains` hold, keyed by table name; ``specs`` are those it was given."""
+    every = _grain_columns(specs, survey)
+    return {
+        spec.table: finish_mart(
+            shared.where(F.col("_grain") == F.lit(_grouping_id(every, grouping_columns(spec, survey)))), spec, survey
+        )
+        for spec in specs
+    }
+
+
 def build_marts(
     curated: DataFrame,
     specs: Sequence[MartSpec] = MARTS,
@@ -123,14 +144,8 @@ def build_marts(
     """
     if len(specs) == 1:
         return {specs[0].table: build_mart(curated, specs[0], survey)}
-    grains = list(dict.fromkeys(grouping_columns(s, survey) for s in specs))
-    all_columns = list(dict.fromkeys(c for g in grains for c in g))
     shared = aggregate_grains(curated, specs, survey)
     if checkpoint:
         shared_folder(curated.sparkSession)
         shared = shared.checkpoint(eager=True)
-    marts = {}
-    for spec in specs:
-        gid = _grouping_id(all_columns, grouping_columns(spec, survey))
-        marts[spec.table] = finish_mart(shared.where(F.col("_grain") == F.lit(gid)), spec, survey)
-    return marts
+    return marts_of(shared, specs, survey)

@@ -14,14 +14,14 @@ version of a partition, never both.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from surveylake.health_survey import HEALTH_SURVEY, MARTS, PERIOD
+from surveylake.health_survey import HEALTH_SURVEY, PERIOD
 from surveylake.model import MartSpec, Survey
 from surveylake.operators.ordering import union_all
 from surveylake.plans.layers import (
@@ -34,7 +34,7 @@ from surveylake.plans.layers import (
     rejected_rows,
     typed_codes,
 )
-from surveylake.plans.marts import build_marts
+from surveylake.plans.marts import aggregate_grains, marts_of
 from surveylake.sources.catalog import ensure_database, register_table
 from surveylake.sources.extracts import read_source_extracts
 from surveylake.sources.storage import export_csv, read_layer, replace_partitions, shared_folder, write_table
@@ -64,10 +64,20 @@ class Lake:
     def curated(self) -> str:
         return self._path(CURATED_TABLE)
 
+    @property
+    def counts(self) -> str:
+        return self._path("_counts", CURATED_TABLE)
+
     @property
     def rejected(self) -> str:
         return self._path(REJECTED_TABLE)
 
+    def deliveries(self, name: str) -> str:
+        return self._path("_deliveries", name)
+
+    def report(self, name: str) -> str:
+        return self._path("reports", name)
+
     def mart(self, table: str) -> str:
         return self._path("marts", table)
 
@@ -154,6 +164,21 @@ def ingest(spark: SparkSession, lake: Lake, extracts: Sequence[tuple[str, DataFr
     replace_partitions(build_raw(extracts, survey), lake.raw, [period for period, _ in extracts])
 
 
+def count_periods(spark: SparkSession, lake: Lake, periods: Sequence[str], survey: Survey = HEALTH_SURVEY) -> None:
+    """Stores what the marts count in the curated rows of ``periods``, replacing earlier counts of them.
+
+    Every change of the curated layer ends with this, so the marts can be rebuilt from counts alone.
+    """
+    curated = read_curated(spark, lake, survey).where(F.col(PERIOD).isin(*periods))
+    replace_partitions(aggregate_grains(curated, survey.marts, survey), lake.counts, periods)
+
+
+def marts_from_counts(spark: SparkSession, lake: Lake, survey: Survey = HEALTH_SURVEY) -> dict[str, DataFrame]:
+    """All marts from the stored counts of every period; no person-level row is read."""
+    schema = aggregate_grains(spark.createDataFrame([], curated_schema(survey)), survey.marts, survey).schema
+    return marts_of(read_layer(spark, lake.counts, schema), survey.marts, survey)
+
+
 def curate(
     spark: SparkSession,
     lake: Lake,
@@ -172,6 +197,7 @@ def curate(
         audit, F.count(F.lit(1)).alias("rows_before"), F.count_if(age_is_valid(survey)).alias("rows_after")
     )
     replace_partitions(label(observed.where(age_is_valid(survey)), survey), lake.curated, periods)
+    count_periods(spark, lake, periods, survey)
     metrics = audit.get
     before, after = int(metrics["rows_before"]), int(metrics["rows_after"])
     if register:
@@ -193,6 +219,7 @@ def curate_and_set_aside(
     rejected = rejected_rows(raw, survey)
     replace_partitions(rejected, lake.rejected, periods)
     replace_partitions(build_accepted(raw, survey), lake.curated, periods)
+    count_periods(spark, lake, periods, survey)
     register_layers(spark, lake, survey, tables=(CURATED_TABLE,))
     return read_layer(spark, lake.rejected, rejected.schema)
 
@@ -200,14 +227,13 @@ def curate_and_set_aside(
 def store_marts(
     spark: SparkSession,
     lake: Lake,
-    curated: DataFrame,
-    specs: Sequence[MartSpec] = MARTS,
+    built: Mapping[str, DataFrame],
     survey: Survey = HEALTH_SURVEY,
     export: bool = True,
     register: bool = True,
 ) -> dict[str, DataFrame]:
-    """Builds the marts in one pass over ``curated``, replaces each stored table, exports CSVs."""
-    built = build_marts(curated, specs, survey)
+    """Replaces the stored table of each built mart, and exports it as CSV; returns the tables read back."""
+    specs = [survey.mart(table) for table in built]
     for spec in specs:
         write_table(built[spec.table].select(*spec.columns), lake.mart(spec.table))
     stored = {spec.table: read_mart(spark, lake, spec) for spec in specs}
@@ -215,7 +241,7 @@ def store_marts(
         for spec in specs:
             export_csv(stored[spec.table], lake.export(spec.table), spec.order)
     if register:
-        register_layers(spark, lake, survey, tables=tuple(s.table for s in specs))
+        register_layers(spark, lake, survey, tables=tuple(built))
     return stored
 
 
@@ -265,7 +291,7 @@ def run_all_layers(
     ingest(spark, lake, extracts, survey)
     register_layers(spark, lake, survey, tables=(RAW_TABLE,))
     curate(spark, lake, [period for period, _ in extracts], survey)
-    store_marts(spark, lake, read_curated(spark, lake, survey), survey.marts, survey)
+    store_marts(spark, lake, marts_from_counts(spark, lake, survey), survey)
     return stored_counts(spark, lake, (RAW_TABLE, CURATED_TABLE, *[m.table for m in survey.marts]), survey)
 
 
@@ -274,9 +300,10 @@ def refresh_period(
 ) -> DataFrame:
     """Reloads one period through all layers, then rebuilds the marts; returns the monthly mart.
 
-    Only ``period``'s raw and curated partitions are rewritten (a partition
-    filter on the raw read, dynamic overwrite on both writes); every other
-    period's files are untouched.  Rerunning converges to the same state.
+    Only ``period``'s raw and curated partitions are read and rewritten (a
+    partition filter on the reads, dynamic overwrite on the writes).  Of every
+    other period only the stored counts are read.  Rerunning converges to the
+    same state.
     """
     _, extracts = read_source_extracts(spark, source)
     chosen = [(p, df) for p, df in extracts if p == period]
@@ -284,5 +311,5 @@ def refresh_period(
         raise ValueError(f"no delivered extract for period {period}")
     ingest(spark, lake, chosen, survey)
     curate(spark, lake, [period], survey)
-    store_marts(spark, lake, read_curated(spark, lake, survey), survey.marts, survey)
+    store_marts(spark, lake, marts_from_counts(spark, lake, survey), survey)
     return read_mart(spark, lake, survey.mart("spec_evolucao_mensal")).orderBy(PERIOD)

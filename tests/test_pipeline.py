@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surveylake import jobs
 from surveylake.plans import pipeline
 from surveylake.plans.analysis import list_marts
+from surveylake.plans.marts import build_marts
 
 
 def table_rows(df):
@@ -50,7 +51,7 @@ def test_register_twice_and_list_marts(spark, sf0001, lake):
 
 
 def test_csv_export_has_bom_header_and_order(spark, sf0001, lake):
-    pipeline.store_marts(spark, lake, jobs.curated_rows(spark, sf0001), export=False, register=False)
+    pipeline.store_marts(spark, lake, build_marts(jobs.curated_rows(spark, sf0001)), export=False, register=False)
     out = table_rows(jobs.export_mart_csv(spark, "/no/extracts/here", lake))
     regional = pipeline.HEALTH_SURVEY.mart("spec_indicadores_regionais")
     parts = glob.glob(f"{lake.export(regional.table)}/part-*.csv")
