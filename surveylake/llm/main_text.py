@@ -20,13 +20,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_token = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|template|svg|iframe|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s>/]*)(?P<attributes>[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
-    r"|<[!?][^>]*>|(?P<text>[^<]+|<)",
-    re.DOTALL | re.IGNORECASE,
-)
 _named = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _part = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -34,6 +27,18 @@ BLOCKS = frozenset(
     "html body div section article main header footer nav aside p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr"
     " td th form fieldset blockquote pre figure figcaption address details summary center hr".split()
 )
+#: One piece of a page: a comment, an element whose text nobody reads, a tag, or text. A form control without an end tag
+#: reaches to the next block only; so does one that another of its kind follows first.
+_token = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(?P<raw>script|style|textarea|title|noscript|template|svg|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<control>select|button)(?=[\s/>])(?:[^<]*(?:<(?!/?(?P=control)[\s/>])[^<]*)*</(?P=control)\s*>"
+    rf"|[^<]*(?:<(?!/?(?:{'|'.join(sorted(BLOCKS))}|select|button)[\s/>])[^<]*)*)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s>/]*)(?P<attributes>[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
+    r"|<[!?][^>]*>|(?P<text>[^<]+|<)",
+    re.DOTALL | re.IGNORECASE,
+)
 #: Elements that end an open one of the same kind, and the containers in which they do.
 _ITEMS, _LISTS = frozenset("li dt dd tr td th".split()), frozenset("ul ol dl table".split())
 

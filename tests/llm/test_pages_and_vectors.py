@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 import zstandard
 
 from surveylake.llm.chat_format import conversation_digests, example_texts, format_conversations
@@ -105,3 +106,43 @@ def test_main_text_of_unseen_pages(spark):
     body = "One & two, three\u00e9 four. " + " ".join(["Words follow words, as they do."] * 9)
     assert got[0] == f"Title\n{body}\nLast line, which is a sentence of some length."
     assert got[1:3] == ["", ""] and None not in got
+
+
+#: A page written for the test: an article between a menu and a footer.
+ARTICLE = [
+    "How the harbour was rebuilt",
+    "The old harbour wall had stood for two hundred years, and nobody in the town could remember a winter without repairs.",
+    "In the spring the council decided to replace it. Stone was brought in by boat, block by block, from the other shore.",
+    "Work went on for three summers. Each autumn the crew covered the open end with planks, and each spring they were gone.",
+    "The new wall is lower than the old one, but it reaches further out, so that the boats lie in calm water all year.",
+]
+PAGE = """<html><head><title>Harbour</title></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>
+<article><h1>{}</h1>%s<p>{}</p><p>{}</p>%s<p>{}</p><p>{}</p></article>
+<footer><p><a href="/c">Contact</a> | <a href="/i">Imprint</a></p></footer></body></html>""".format(*ARTICLE)
+
+
+@pytest.mark.parametrize(
+    "inserted",
+    [
+        "",
+        '<svg class="i"/>',
+        '<svg class="i"><text>icon</text></svg>',
+        '<svg-icon name="x"></svg-icon>',
+        "<button-bar></button-bar>",
+        "<select-menu></select-menu>",
+        "<template-x></template-x>",
+        '<button type="button">Menu',
+        "<select><option>One<option>Two",
+        "<button><span>Share</span></button>",
+        "<select name=s><option>One</option></select>",
+        "<template><p>Not shown</p></template>",
+    ],
+)
+def test_article_survives_any_element_beside_its_blocks(spark, inserted):
+    pages = spark.createDataFrame([(PAGE % (inserted, ""),), (PAGE % ("", inserted),), (PAGE % (inserted, inserted),)], "html string")
+    texts = pages.select(main_text_column(spark, "html").alias("text")).collect()
+    assert [row.text for row in texts] == ["\n".join(ARTICLE)] * 3
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert spark.createDataFrame([], "html string").select(main_text_column(spark, "html")).count() == 0
