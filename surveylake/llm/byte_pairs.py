@@ -4,6 +4,8 @@ A pre-token (one match of the split pattern) is merged with a rank queue: each m
 a two-level bitmap of the filled buckets gives the lowest rank by find-first-set. The tokens are a linked list over the
 pre-token's bytes, so a merge costs the same in a word as in a megabyte without a space. Positions whose pair has changed
 since they were queued are skipped when they come up.
+
+The new words of a batch of texts share one queue: a bucket then holds positions in many words, which are merged together.
 """
 
 from __future__ import annotations
@@ -30,9 +32,12 @@ _LEAF_BITS = 256
 #: Words, and as many pre-tokens, in one filling of a Python worker's memory of encoded strings (some 20 MB).
 REMEMBERED = 100_000
 
-#: Longest word worth remembering, in characters.
+#: Longest word worth remembering, in characters, and longest pre-token that shares a queue, in bytes.
 _LONGEST_REMEMBERED = 64
 
+#: Bytes of pre-tokens that share a queue, and how few are better merged one by one.
+_SHARED_BYTES, _FEW_BYTES = 2 << 20, 100_000
+
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
     """The ranks in a ``.tiktoken`` file: a base64 token and its rank on each line."""
@@ -49,7 +54,9 @@ class BytePairEncoder:
         # A space before a visible character always opens a pre-token of the pattern, whatever stands before it.
         self._words = re.compile(r" (?=\S)").split if pattern == SPLIT_PATTERN else lambda text: [text]
         self._known_words = _Remembered(self._encode_word)
-        self._known_pieces = _Remembered(lambda piece: array("I", self.merge(piece.encode())).tobytes())
+        self._known_pieces = _Remembered(lambda piece: self._ids(piece.encode()))
+        self._pairs: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+        self._fresh: dict[bytes, bytes] = {}
         self._places = [(rank // _LEAF_BITS, 1 << rank % _LEAF_BITS) for rank in range(max(ranks.values()) + 1)]
 
     def merge(self, piece: bytes) -> list[int]:
@@ -112,13 +119,126 @@ class BytePairEncoder:
             at = after[at]
         return ids
 
+    def _pair_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of tokens that merge, as sorted numbers, their merge ranks, and the ranks of all pairs of bytes."""
+        if self._pairs is None:
+            get, none = self.ranks.get, len(self._places)
+            merged = {}
+            for token, rank in self.ranks.items():
+                for cut in range(1, len(token)):
+                    left, right = get(token[:cut]), get(token[cut:])
+                    if left is not None and right is not None:
+                        merged[left * (none + 1) + right] = rank
+            keys = np.array(sorted(merged), np.int64)
+            byte_pairs = [[get(bytes([a, b]), none) for b in range(256)] for a in range(256)]
+            self._pairs = keys, np.array([merged[key] for key in keys.tolist()], np.int32), np.array(byte_pairs, np.int32)
+        return self._pairs
+
+    def merge_together(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of many short pre-tokens, as :meth:`merge` gives them, from one rank queue over all of them."""
+        keys, merged, byte_pairs = self._pair_table()
+        none = np.int32(len(self._places))  # the rank of pairs that don't merge, and the token between two pieces
+        data = np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", np.uint8)
+        between = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+        token = np.array([self.ranks.get(bytes([b]), none) for b in range(256)], np.int32)[data]
+        token[between] = none
+        owner = np.zeros(len(data), np.int32)
+        owner[between] = 1
+        owner = np.cumsum(owner, dtype=np.int32)
+        after, before = np.arange(1, len(data) + 1, dtype=np.int32), np.arange(-1, len(data) - 1, dtype=np.int32)
+        queued = np.append(byte_pairs[data[:-1], data[1:]], none)
+        queued[between] = queued[between[1:] - 1] = none
+
+        buckets: dict[int, list[np.ndarray]] = {}
+        leaves: dict[int, int] = {}
+        summary = 0
+
+        def push(at: np.ndarray, ranks: np.ndarray) -> None:
+            """Queues positions, given in order of rank and place, in the buckets of their ranks."""
+            nonlocal summary
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            starts = [0, *cuts.tolist()]
+            for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)]):
+                if rank in buckets:
+                    buckets[rank].append(at[start:stop])
+                    continue
+                buckets[rank] = [at[start:stop]]
+                leaf, bit = self._places[rank]
+                leaves[leaf] = leaves.get(leaf, 0) | bit
+                summary |= 1 << leaf
+
+        at = np.flatnonzero(queued != none).astype(np.int32)
+        at = at[np.argsort(queued[at], kind="stable")]
+        if len(at):
+            push(at, queued[at])
+        while summary:
+            leaf = (summary & -summary).bit_length() - 1
+            bits = leaves[leaf]
+            rank = leaf * _LEAF_BITS + (bits & -bits).bit_length() - 1
+            leaves[leaf] = bits = bits & (bits - 1)
+            if not bits:
+                summary &= summary - 1
+            bucket = buckets.pop(rank)
+            at = bucket[0] if len(bucket) == 1 else np.unique(np.concatenate(bucket))
+            at = at[queued[at] == rank]
+            if not len(at):
+                continue
+            if len(at) > 1:  # in each piece the leftmost first; its neighbours may merge before the next one's turn
+                own = owner[at]
+                again = np.append(False, own[1:] == own[:-1])
+                if again.any():
+                    later, at = at[again], at[~again]
+                    push(later, np.full(len(later), rank))
+            joined = after[at]
+            end = after[joined]
+            token[at], after[at], before[end] = rank, end, at
+            token[joined], queued[joined] = -1, none
+            changed = np.concatenate([at, before[at]])
+            pair = token[changed].astype(np.int64) * (int(none) + 1) + token[after[changed]]
+            slot = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+            found = np.where(keys[slot] == pair, merged[slot], none)
+            queued[changed] = found
+            changed, found = changed[found != none], found[found != none]
+            if len(changed):
+                order = np.lexsort((changed, found))
+                push(changed[order], found[order])
+
+        left = np.flatnonzero((token >= 0) & (token != none))
+        ends = 4 * np.cumsum(np.bincount(owner[left], minlength=len(pieces) + 1))
+        ids = token[left].astype("<u4").tobytes()
+        return [ids[start:stop] for start, stop in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def prepare(self, texts: list[str]) -> None:
+        """Merges the new short pre-tokens of ``texts`` together, for :meth:`encode` to find until the next call."""
+        words: set[str] = set()
+        for text in texts:
+            words.update(self._words(text))
+        pieces: set[str] = set()
+        for word in words:
+            if word in self._known_words or word in self._known_words.older:
+                continue
+            stem = word if word.isalpha() else word[:-1]
+            pieces.update([" " + stem] if stem.isalpha() else self._pieces(" " + word))
+        new = [p for piece in pieces if len(p := piece.encode()) <= _LONGEST_REMEMBERED and p not in self.ranks]
+        self._fresh = {}
+        start, size = 0, 0
+        for stop, piece in enumerate(new, 1):
+            size += len(piece)
+            if size >= _SHARED_BYTES or stop == len(new) and size >= _FEW_BYTES:
+                self._fresh.update(zip(new[start:stop], self.merge_together(new[start:stop])))
+                start, size = stop, 0
+
+    def _ids(self, piece: bytes) -> bytes:
+        ids = self._fresh.get(piece)
+        return array("I", self.merge(piece)).tobytes() if ids is None else ids
+
     def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self._known_pieces.__getitem__, self._pieces(text)))
 
     def _encode_word(self, word: str) -> bytes:
         """The ids of a space and a word; letters are one pre-token, and a single sign after them is the next."""
         if word.isalpha():
-            return array("I", self.merge(b" " + word.encode())).tobytes()
+            return self._ids(b" " + word.encode())
         if word[:-1].isalpha():
             return self._known_words[word[:-1]] + self._known_pieces[word[-1]]
         return self._encode_pieces(" " + word)
@@ -128,6 +248,12 @@ class BytePairEncoder:
         first, *words = self._words(text)
         return self._encode_pieces(first) + b"".join(map(self._known_words.__getitem__, words))
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text of an Arrow array; null encodes as empty."""
+        texts = [text or "" for text in texts.to_pylist()]
+        self.prepare(texts)
+        return pa.array(map(self.encode, texts), pa.binary())
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for; an id outside the table raises ``KeyError``."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -178,7 +304,7 @@ class BytePairColumns:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(data.value, pattern)
             for texts in batches:
-                yield pa.array((encoder.encode(text.as_py() or "") for text in texts), pa.binary())
+                yield encoder.encode_all(texts)
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -190,7 +316,7 @@ class BytePairColumns:
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(data.value, pattern)
             for texts in batches:
-                ids = pa.array((encoder.encode(text.as_py() or "") for text in texts), pa.binary())
+                ids = encoder.encode_all(texts)
                 decoded = pa.array((encoder.decode(each.as_py()) for each in ids), pa.binary())
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
