@@ -11,8 +11,8 @@ Each stage takes the documents its predecessor kept, as ``(spark, docs, source)`
 :func:`run` stores each result as Parquet in the folder that the cluster shares and reads it again, so a lost executor
 never costs more than the current stage. Those tables stay there, one folder for each run.
 
-``docs`` needs ``doc_id, text, lang, n_chars``; further columns pass through the first four stages unchanged. Rows may
-hold nulls anywhere: a document is told apart by its id and text together. A repeated row is a near-duplicate of itself.
+``docs`` needs ``doc_id, text, lang, n_chars``; further columns pass through the first four stages unchanged, unless their
+names begin with ``_document_row``. Rows may hold nulls anywhere: a document is told apart by its id and text together. A repeated row is a near-duplicate of itself.
 """
 
 from __future__ import annotations
@@ -66,19 +66,24 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: st
     _limit_batches(spark)
     marked = _with_row(docs)
     kept = near_duplicates(marked, key=_ROW).where(F.col(_ROW) == F.col("component_id")).select(_ROW).distinct()
+    number = f"{_ROW}_copy"
     copy = F.row_number().over(Window.partitionBy(_ROW).orderBy(_ROW))
     return (
-        marked.join(kept, _ROW, "left_semi").withColumn("_copy", copy).where(F.col("_copy") == 1).select(*docs.columns)
+        marked.join(kept, _ROW, "left_semi").withColumn(number, copy).where(F.col(number) == 1).select(*docs.columns)
     )
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops documents that repeat ten words or more of a benchmark item; a shorter item is too common to tell anything."""
+def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str, least_words: int = WINDOW) -> DataFrame:
+    """Drops documents that repeat ten words or more of a benchmark item.
+
+    Items under ``least_words`` drop nothing: one of a few words is too common to tell anything. With 1, every document that
+    holds all words of a short item goes too.
+    """
     _limit_batches(spark)
     benchmark = spark.read.parquet(f"{source}/benchmark.parquet")
     marked = _with_row(docs)
     hits = f"{shared_folder(spark)}/contaminated-{uuid.uuid4().hex}"
-    found = find_contamination(marked, benchmark, key=_ROW, least_words=WINDOW)
+    found = find_contamination(marked, benchmark, key=_ROW, least_words=least_words)
     found.where(F.col("n_hit") > 0).select(_ROW).write.parquet(hits)
     # Read back, the hits have a known size: if they are few, Spark sends them to the texts and shuffles no text.
     return marked.join(spark.read.parquet(hits), _ROW, "left_anti").select(*docs.columns)

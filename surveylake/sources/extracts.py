@@ -53,9 +53,13 @@ def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """A header CSV extract with every column read as STRING; empty fields are NULL.
 
     Column names are lower-cased so that headers in either case align by name.
+    A line with more or fewer fields than the header fails the job, naming the
+    line, instead of shifting or losing answers.
     """
-    df = spark.read.csv(path, header=True, inferSchema=False, sep=sep, encoding="UTF-8")
-    return df.toDF(*[c.lstrip("﻿").lower() for c in df.columns])
+    df = spark.read.option("columnPruning", False).csv(
+        path, header=True, inferSchema=False, sep=sep, encoding="UTF-8", escape='"', mode="FAILFAST"
+    )
+    return df.toDF(*[c.lstrip("\ufeff").lower() for c in df.columns])
 
 
 def read_parquet_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -64,6 +68,20 @@ def read_parquet_extract(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
+def _is_missing(problem: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(problem) or "Path does not exist" in str(problem)
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet extract at ``path``, or else the header CSV of the same name ending in ``.csv``."""
+    try:
+        return read_parquet_extract(spark, path)
+    except AnalysisException as problem:
+        if not _is_missing(problem):
+            raise
+    return read_raw_csv(spark, path.removesuffix(".parquet") + ".csv")
+
+
 def read_periods(
     spark: SparkSession,
     deliveries: list[Delivery],
@@ -82,7 +100,7 @@ def read_periods(
         try:
             df = reader(spark, path)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            if _is_missing(exc):
                 warnings.warn(f"extract for period {d.period} not found at {path}; skipped", stacklevel=2)
                 continue
             raise
@@ -91,12 +109,12 @@ def read_periods(
 
 
 def read_source_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame, list[tuple[str, DataFrame]]]:
-    """Manifest and delivered extracts of a folder of Parquet tables.
+    """Manifest and delivered extracts of a folder.
 
     The manifest names each extract's table; it is read from
-    ``<folder>/<source_table>.parquet``.
+    ``<folder>/<source_table>.parquet``, or from ``<source_table>.csv`` beside it.
     """
     manifest = read_manifest(spark, folder)
     deliveries = manifest_deliveries(manifest)
-    extracts = read_periods(spark, deliveries, lambda d: table_path(folder, d.source))
+    extracts = read_periods(spark, deliveries, lambda d: table_path(folder, d.source), read_extract)
     return manifest, extracts

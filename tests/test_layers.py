@@ -1,11 +1,14 @@
 """Raw and curated layers on small hand-built extracts, odd rows included."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
 from surveylake.health_survey import RAW_COLUMNS
 from surveylake.plans.layers import build_curated, build_raw, curated_schema
+from surveylake.sources.extracts import read_extract, read_source_extracts
 
 VARS = ["uf", "v1013", "v1022", "a002", "a003", "a004", "a005", "b0011", "b0012", "b0013", "b0014", "b00111",
         "b002", "b006", "b011", "b005", "c001", "c011a", "d0021", "e001"]
@@ -126,3 +129,30 @@ def test_period_label_comes_from_period_not_interview_month(spark):
     row = curate(spark, [person(v1013="08")], period="202009").first()
     assert (row.mes_pesquisa, row.mes_desc, row.ano_mes) == (8, "Setembro/2020", "202009")
     assert Row is not None
+
+
+def write_csv(path, lines):
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+
+
+def test_csv_extracts_give_the_same_raw_layer(spark, odd, tmp_path):
+    _, extracts = read_source_extracts(spark, odd)
+    spark.read.parquet(f"{odd}/extract_manifest.parquet").write.parquet(str(tmp_path / "extract_manifest.parquet"))
+    for period, df in extracts:
+        upper = df.toDF(*[c.upper() for c in df.columns])
+        upper.write.option("header", True).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / f"extract_{period}.csv"))
+    _, from_csv = read_source_extracts(spark, str(tmp_path))
+    assert Counter(build_raw(from_csv).collect()) == Counter(build_raw(extracts).collect())
+
+
+# Made-up lines: a quoted comma, doubled quotes, blanks that belong to the answer, and one field too few or too many.
+@pytest.mark.parametrize("line", ["1,2", "1,2,3,4"])
+def test_malformed_csv_line_fails_the_job(spark, tmp_path, line):
+    good = ['﻿UF,A002,"A003"', '11,036 ,"1,""x"""', ",,"]
+    write_csv(tmp_path / "good.csv", good)
+    df = read_extract(spark, str(tmp_path / "good.parquet"))
+    assert df.columns == ["uf", "a002", "a003"]
+    assert [tuple(r) for r in df.collect()] == [("11", "036 ", '1,"x"'), (None, None, None)]
+    write_csv(tmp_path / "bad.csv", [*good, line])
+    with pytest.raises(Exception, match="Malformed CSV record"):
+        read_extract(spark, str(tmp_path / "bad.parquet")).select("uf").collect()
