@@ -119,22 +119,15 @@ def typed_codes(
 
 
 def refuse_malformed(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All rows of ``raw``; the job fails, naming the first one, if a value of ``columns`` is not an integer.
+    """All rows of ``raw``; the job fails, naming it, if a value of ``columns`` is not an integer.
 
-    The test is a filter, so it is made on every row whatever the job selects.
+    The tests are filters, so they are made on every row whatever the job selects.  There is one for each column: Spark
+    notes a filter once for each combination of old and new names of its columns, a million times for one test on twenty.
     """
-    found = F.coalesce(*[F.when(~is_integer_text(c), F.concat(F.lit(f"{c} = "), F.col(c))) for c in columns])
-    failure = F.raise_error(F.concat(F.lit("answer code is not an integer: "), found)).cast("boolean")
-    return raw.where(_untracked(found.isNull() | failure))
-
-
-def _untracked(condition: Column) -> Column:
-    """The same condition, but one that Spark doesn't carry through the plan as a known fact.
-
-    Spark notes such facts once for each combination of old and new column names. With a condition on twenty renamed
-    columns that is a million times. It leaves out conditions with a random part; this one is never true.
-    """
-    return condition | (F.rand() < 0)
+    for c in columns:
+        failure = F.raise_error(F.concat(F.lit(f"answer code is not an integer: {c} = "), F.col(c))).cast("boolean")
+        raw = raw.where(F.coalesce(is_integer_text(c), F.lit(True)) | failure)
+    return raw
 
 
 def age_is_valid(survey: Survey = HEALTH_SURVEY) -> Column:
@@ -177,29 +170,34 @@ def raw_with_age(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     return raw.where(F.col(present[source.lower()]).isNotNull())
 
 
-def code_problems(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> Column:
-    """What keeps a raw row from being curated: an array of ``variavel, valor, motivo``, empty for a good row.
+def code_problems(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> dict[str, Column]:
+    """Per raw variable, what keeps a row from being curated, NULL if nothing does.
 
-    ``motivo`` is ``invalid`` for text that is not an integer, and ``missing`` or ``negative`` for such an age.
+    ``invalid`` is text that is not an integer; an age can also be ``missing`` or ``negative``.
     """
     present = {c.lower(): c for c in raw.columns}
-    found = []
+    reasons = {}
     for v in survey.variables:
         name = present[v.raw.lower()]
-        reason = F.when(~is_integer_text(name), "invalid")
+        reasons[name] = F.when(~is_integer_text(name), "invalid")
         if v.curated == survey.age_column:
             negative = F.expr(integer_or_null_sql(quote(name))) < 0
-            reason = reason.when(F.col(name).isNull(), "missing").when(negative, "negative")
-        problem = F.struct(F.lit(v.raw.lower()).alias("variavel"), F.col(name).alias("valor"), reason.alias("motivo"))
-        found.append(problem)
-    return F.filter(F.array(*found), lambda p: p["motivo"].isNotNull())
+            reasons[name] = reasons[name].when(F.col(name).isNull(), "missing").when(negative, "negative")
+    return reasons
 
 
 def rejected_rows(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     """One row per raw row and problem that keeps it from being curated, with the line's identity as delivered."""
-    return raw.select(PERIOD, "upa", "v1008", "a001", F.inline(code_problems(raw, survey)))
+    found = [
+        F.struct(F.lit(name.lower()).alias("variavel"), F.col(name).alias("valor"), reason.alias("motivo"))
+        for name, reason in code_problems(raw, survey).items()
+    ]
+    return raw.select(PERIOD, "upa", "v1008", "a001", F.inline(F.array(*found))).where("motivo IS NOT NULL")
 
 
 def build_accepted(raw: DataFrame, survey: Survey = HEALTH_SURVEY) -> DataFrame:
     """Curated layer of the rows without a problem; unlike :func:`build_curated`, a malformed code stops nothing."""
-    return label(typed_codes(raw.where(_untracked(F.size(code_problems(raw, survey)) == 0)), survey, check=False), survey)
+    good = raw
+    for reason in code_problems(raw, survey).values():
+        good = good.where(reason.isNull())
+    return label(typed_codes(good, survey, check=False), survey)
