@@ -37,8 +37,10 @@ from surveylake.operators.aggregations import distinct_periods as _distinct_peri
 from surveylake.operators.aggregations import layer_summary, period_counts, rejection_audit as _rejection_audit
 from surveylake.operators.ordering import union_all
 from surveylake.plans import (
+    alerts,
     analysis,
     audits,
+    care_model,
     comparisons,
     deliveries,
     drift,
@@ -47,6 +49,7 @@ from surveylake.plans import (
     insights,
     panel,
     precision,
+    profiles,
     reports,
 )
 from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, curated_schema, typed_codes
@@ -543,6 +546,22 @@ def standardised_state_rates(spark: SparkSession, source: str) -> DataFrame:
     return comparisons.standardised_state_rates(curated_rows(spark, source))
 
 
+def weekly_symptom_alerts(spark: SparkSession, source: str, threshold: float = 2.0) -> DataFrame:
+    """States whose symptomatic share in an interview week is clearly above that of the weeks before."""
+    _, extracts = read_source_extracts(spark, source)
+    return alerts.weekly_symptom_alerts(build_raw(extracts, columns=alerts.alert_columns()), threshold)
+
+
+def affected_profiles(spark: SparkSession, source: str, least_people: int = 100) -> DataFrame:
+    """Combinations of region, age, sex, race, schooling and area that symptoms hit harder than any broader one."""
+    return profiles.affected_profiles(curated_rows(spark, source), least_people)
+
+
+def care_seeking_model(spark: SparkSession, source: str) -> DataFrame:
+    """Which symptoms, means and traits make people with symptoms seek care, all weighed together."""
+    return care_model.care_seeking_model(curated_rows(spark, source))
+
+
 # --- the whole statement set over registered marts -----------------------------------------------
 
 
