@@ -14,6 +14,7 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -34,15 +35,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit that names the record holding the same payload.
 
-    Headers that the payload's reader needs are kept in a revisit too: its digest and its length.
+    Headers that the payload's reader needs are kept in a revisit too: its digest and its length. ``date`` is in UTC, as
+    ``2024-05-31T23:59:59Z``.
     """
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join((url or '').split())}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         f"X-Payload-Length: {len(payload)}",
@@ -116,17 +119,20 @@ def record_at(bundle: bytes, frame: int, offset: int) -> tuple[dict[str, str], b
     return read_record(read_frame(bundle, read_frames(bundle)[frame]), offset)[:2]
 
 
-def archive_pages(pages: DataFrame) -> DataFrame:
+def archive_pages(pages: DataFrame, date: datetime | None = None) -> DataFrame:
     """Write pages into bundles: ``bundle`` and the index of its ``records``.
 
     ``pages`` needs ``page_id, url, html``; other columns are ignored. The payload is the html in UTF-8, null being empty.
     Of the pages with equal payloads the one with the smallest ``page_id`` is the response and the others revisit it;
     rows that repeat that page's id as well are responses, too, and so are rows without an id if none has one.
+
+    ``date`` is when the pages were fetched, by default now. All records carry it, also those that a repeated task writes.
     """
+    written_at = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     known = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     first = known.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    # Only copies need the join's answer, so the pages themselves aren't shuffled while few payloads repeat.
+    # Only copies need the join's answer. Spark sends it to the pages if few payloads repeat, else it shuffles the pages.
     repeated = first.where(F.col("copies") > 1).select("digest", "first")
     marked = known.join(repeated, "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
@@ -136,7 +142,7 @@ def archive_pages(pages: DataFrame) -> DataFrame:
         writer, size = BundleWriter(), 0
         for batch in batches:
             for page_id, url, content, refers_to in zip(*(column for column in batch.columns)):
-                record = write_record(page_id.as_py(), url.as_py(), content.as_py(), refers_to.as_py())
+                record = write_record(page_id.as_py(), url.as_py(), content.as_py(), refers_to.as_py(), written_at)
                 writer.add(page_id.as_py(), record)
                 size += len(record)
                 if size >= BUNDLE_BYTES:

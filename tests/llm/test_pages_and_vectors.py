@@ -2,12 +2,13 @@
 
 import base64
 import hashlib
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
 import zstandard
 
-from surveylake.llm.chat_format import conversation_digests, example_texts, format_conversations
+from surveylake.llm.chat_format import conversation_digests, expand_examples, format_conversations
 from surveylake.llm.main_text import main_text_column, main_texts, parse, train_extractor, training_pages
 from surveylake.llm.neighbours import nearest_neighbours
 from surveylake.llm.web_archive import archive_pages, read_archive, read_frame, read_frames, record_at
@@ -18,7 +19,7 @@ def test_archive_round_trip(spark):
     rows = [(i + 10, f"http://a.example/{i}\n", text, "kept out") for i, text in enumerate(html)]
     rows += [rows[0], (None, None, "once", None), (None, None, "<p>é</p>", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
-    bundles = archive_pages(pages)
+    bundles = archive_pages(pages, datetime(2024, 5, 31, 23, 30, tzinfo=timezone(timedelta(hours=-1))))
     got = sorted((str(r.page_id), *r[1:]) for r in read_archive(bundles).collect())
     first = {}
     for key, _, text, _ in rows:
@@ -37,6 +38,7 @@ def test_archive_round_trip(spark):
         assert zstandard.ZstdDecompressor().stream_reader(bytes(row.bundle), read_across_frames=True).read() == plain
         for place in row.records:
             headers, _ = record_at(row.bundle, place.frame, place.offset)
+            assert headers.keys() >= {"WARC-Type", "WARC-Date", "Content-Length"} and headers["WARC-Date"] == "2024-06-01T00:30:00Z"
             assert headers["WARC-Record-ID"] == f"<urn:page:{'' if place.page_id is None else place.page_id}>"
     assert read_archive(archive_pages(pages.limit(0))).count() == 0
 
@@ -72,9 +74,10 @@ def test_chat_examples(spark):
     turns += [turns[-1], (None, None, None, None, None)]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, target string")
     got = {r.conv_id: r for r in conversation_digests(table).collect()}
-    texts = {}
-    for r in example_texts(format_conversations(table)).collect():
-        texts.setdefault(r.conv_id, []).append(r.context + r.target)
+    examples = {}
+    for r in expand_examples(format_conversations(table)).where("context_chars IS NOT NULL").orderBy("context_chars").collect():
+        examples.setdefault(r.conv_id, []).append((r.formatted[: r.context_chars], r.target))
+    escaped = lambda text: text.replace("\\", "\\\\").replace("<|", "<\\|")
     for conv in {c for c, *_ in turns}:
         said = [(role or "", text or "") for c, _, role, text, _ in turns if c == conv]
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
@@ -82,9 +85,13 @@ def test_chat_examples(spark):
         assert got[conv].n_turns == len(said)
         assert got[conv].turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in said))
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(loss), digest(loss))
-        examples = texts.get(conv, [])
-        assert len(examples) == sum(role == "assistant" for role, _ in said)
-        assert all(b.startswith(a) for a, b in zip(examples, examples[1:]))
+        context, expected = "", []
+        for role, text in said:
+            context += f"<|role|>{escaped(role)}<|text|>"
+            if role == "assistant":
+                expected.append((context, escaped(text)))
+            context += f"{escaped(text)}<|end|>"
+        assert examples.get(conv, []) == expected
     assert conversation_digests(table.limit(0)).count() == 0
 
 
