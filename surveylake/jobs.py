@@ -51,6 +51,7 @@ from surveylake.plans import (
     precision,
     profiles,
     reports,
+    routing,
 )
 from surveylake.plans.layers import age_is_valid, build_raw, curated_from_extracts, curated_schema, typed_codes
 from surveylake.plans.marts import build_mart
@@ -193,6 +194,12 @@ def answer_drift(spark: SparkSession, source: str) -> DataFrame:
     return drift.answer_drift(build_raw(extracts), [period for period, _ in extracts])
 
 
+def question_routing(spark: SparkSession, source: str, least_rows: int = 30, least_correlation: float = 0.8) -> DataFrame:
+    """Questions that are asked only after a certain answer to another, recovered from the answers of all columns."""
+    _, extracts = read_source_extracts(spark, source)
+    return routing.question_routing(extracts, least_rows, least_correlation)
+
+
 def curated_period_rows(spark: SparkSession, source: str, period: str = analysis.LAST_PERIOD, lake: Lake | None = None) -> DataFrame:
     """One period of the stored curated layer, read back with its declared types."""
     if lake is None:
