@@ -1,7 +1,7 @@
 """Drift of answers between monthly deliveries: which variables changed their coding or their distribution.
 
-All columns are compared from one scan of each extract: every answer becomes a (column, value) pair, and pairs are counted
-with a map-side partial step.  What is shuffled are distinct values, whether a column has three of them or a million.
+All columns are compared from one scan of each extract, which counts the values of a column batch by batch.  What is shuffled
+are distinct values, whether a column has three of them or a million.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from surveylake.health_survey import HEALTH_SURVEY, PERIOD
 from surveylake.model import Survey
+from surveylake.operators.values import count_values
 
 
 def answer_drift(raw: DataFrame, periods: Sequence[str], survey: Survey = HEALTH_SURVEY) -> DataFrame:
@@ -24,34 +25,27 @@ def answer_drift(raw: DataFrame, periods: Sequence[str], survey: Survey = HEALTH
     """
     loaded = sorted(periods)
     sizes = {row[PERIOD]: row["count"] for row in raw.groupBy(PERIOD).count().collect()}  # a row for each period
-    pairs = raw.sparkSession.createDataFrame(
-        [(now, before, sizes.get(now, 0), sizes.get(before, 0)) for before, now in zip(loaded, loaded[1:])],
-        f"{PERIOD} string, before string, rows_now long, rows_before long",
+    spark = raw.sparkSession
+    pairs = spark.createDataFrame(
+        [(now, sizes.get(now, 0), sizes.get(before, 0)) for before, now in zip(loaded, loaded[1:])],
+        f"{PERIOD} string, rows_now long, rows_before long",
     )
-    values = (
-        raw.unpivot(PERIOD, list(survey.raw_columns), "variavel", "valor")
-        .where("valor IS NOT NULL")
-        .groupBy(PERIOD, "variavel", "valor")
-        .count()
-    )
-    zero = F.lit(0).cast("long")
-    seen = values.join(F.broadcast(pairs.select(PERIOD)), PERIOD).select(
-        PERIOD, "variavel", "valor", F.col("count").alias("now"), zero.alias("before")
-    )
-    seen_before = values.withColumnRenamed(PERIOD, "before").join(
-        F.broadcast(pairs.select(PERIOD, "before")), "before"
-    ).select(PERIOD, "variavel", "valor", zero.alias("now"), F.col("count").alias("before"))
+    # Each period's values count for itself and for the period after it, so one scan serves both.
+    sides = [(now, now, True) for now in loaded[1:]] + [(before, now, False) for before, now in zip(loaded, loaded[1:])]
+    sides = spark.createDataFrame(sides, f"counted string, {PERIOD} string, is_now boolean")
+    values = count_values(raw, PERIOD, survey.raw_columns).where("valor IS NOT NULL").withColumnRenamed(PERIOD, "counted")
 
     def apart(now: str, before: str) -> F.Column:
         """The difference of two shares, times both periods' rows: whole numbers, so equal shares give exactly 0."""
         exact = "CAST({} AS DECIMAL(19, 0)) * CAST({} AS DECIMAL(19, 0))"
         return F.expr(f"abs({exact.format(now, 'rows_before')} - {exact.format(before, 'rows_now')})")
 
+    is_now = F.col("is_now")
     compared = (
-        seen.unionByName(seen_before)
+        values.join(F.broadcast(sides), "counted")
         .groupBy(PERIOD, "variavel", "valor")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-        .join(F.broadcast(pairs.drop("before")), PERIOD)
+        .agg(*[F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for name, side in (("now", is_now), ("before", ~is_now))])
+        .join(F.broadcast(pairs), PERIOD)
         .groupBy(PERIOD, "variavel")
         .agg(
             F.count_if(F.col("before") == 0).alias("valores_novos"),
@@ -61,7 +55,7 @@ def answer_drift(raw: DataFrame, periods: Sequence[str], survey: Survey = HEALTH
             F.sum("before").alias("before"),
         )
     )
-    every = pairs.drop("before").withColumn("variavel", F.explode(F.array(*[F.lit(c) for c in survey.raw_columns])))
+    every = pairs.withColumn("variavel", F.explode(F.array(*[F.lit(c) for c in survey.raw_columns])))
     nulls_apart = apart("(rows_now - now)", "(rows_before - before)").cast("double")
     both = 2 * F.col("rows_now").cast("double") * F.col("rows_before")
     return (

@@ -9,6 +9,7 @@ import pytest
 
 from surveylake import jobs
 from surveylake.health_survey import MONTHLY, RAW_COLUMNS, STATES, VARIABLES
+from surveylake.operators.values import count_values
 from surveylake.plans.comparisons import EXPOSURES
 from surveylake.plans.drift import answer_drift
 from surveylake.plans.households import household_columns, household_spread
@@ -222,6 +223,14 @@ def test_drift_of_equal_disjoint_and_empty_months(spark):
     assert found == [(0, 0, 0.0), (2, 2, 1.0), (0, 2, None)]
 
 
+def test_values_are_counted_before_they_are_grouped(spark):
+    rows = [("a", "1", None), ("a", "1", "x"), ("b", "1", "x"), (None, "1", "x")] * 500
+    table = spark.createDataFrame(rows, "p string, c string, d string").coalesce(1)
+    found = sorted(map(tuple, count_values(table, "p", ["c", "d"]).collect()), key=str)
+    a, b = [("a", "c", "1", 1000), ("a", "d", "x", 500), ("a", "d", None, 500)], [("b", "c", "1", 500), ("b", "d", "x", 500)]
+    assert found == sorted(a + b, key=str)
+
+
 # Made-up rows with malformed codes, one of them twice.
 def test_rejected_and_curated_rows_add_up(spark, lake):
     columns = [*(v.raw for v in VARIABLES), "upa", "v1008", "a001"]
