@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import duckdb
 
+from surveylake.plans import routing
 from surveylake.plans.routing import question_routing
 from surveylake.sources.extracts import read_source_extracts
 
@@ -63,3 +64,24 @@ def test_a_question_that_one_extract_lacks(spark):
     assert same(found, plain_routing([(["c001", "uf"], first), (["c001", "uf", "a007a"], second)], 2, 0.8))
     assert ("a007a", "c001", "1", 8, 4, 4, 4, 1.0) in [tuple(r) for r in found]
     assert question_routing(extracts, least_rows=100).collect() == []
+
+
+# Made-up answers: a question that few rows answer, and a value of another column that only they hold.
+def test_rare_and_frequent_values_give_the_same_pairs(spark, monkeypatch):
+    rows = [{"c001": str(i % 3), "uf": " 9" if i % 20 == 0 else None, "a007a": "x" if i % 20 == 0 else "y"} for i in range(400)]
+    rows = [{**row, "c002": "5" if row["c001"] == "1" else None} for row in rows]
+    columns = ["c001", "uf", "a007a", "c002"]
+    table = spark.createDataFrame([tuple(row[c] for c in columns) for row in rows], ", ".join(f"{c} string" for c in columns))
+    for frequent in (1, 10, 1000):  # all pairs are joined, some, none
+        monkeypatch.setattr(routing, "FREQUENT", frequent)
+        found = question_routing([("202009", table)], least_rows=5).collect()
+        assert same(found, plain_routing([(columns, rows)], 5, 0.8)) == 2
+
+
+def test_frequent_pairs_are_counted_without_a_row_for_each_answer(spark, monkeypatch):
+    counted = []
+    count = routing._count_frequent
+    monkeypatch.setattr(routing, "_count_frequent", lambda *given: counted.append(count(*given)) or counted[-1])
+    table = spark.range(4000).selectExpr("CAST(id % 2 AS STRING) AS c001", "IF(id % 2 = 1, '7', NULL) AS c002").coalesce(1)
+    assert question_routing([("202009", table)]).count() == 1
+    assert counted[0].count() == 2  # c001 = 0 is held by as many rows, so only the count rules it out
