@@ -74,16 +74,26 @@ def repeated_spans(stretches: np.ndarray, text: np.ndarray) -> tuple[np.ndarray,
     counts = sizes - LENGTH + 1  # suffixes with 50 bytes, of each stretch
     owner = np.repeat(np.arange(len(sizes)), counts)
     at = np.arange(len(owner)) + np.repeat(np.cumsum(sizes - counts) - (sizes - counts), counts)
-    # In blocks, as the steps of a hash take many times the text's size.
-    blocks = [text[start : start + _BLOCK + LENGTH - 1] for start in range(0, len(text) - LENGTH + 1, _BLOCK)]
-    names = np.concatenate([window_hashes(BYTE_VALUES[block], LENGTH) for block in blocks])[at]
+    # In blocks, as the steps of a hash take many times the text's size; only places where a suffix starts are named.
+    names = np.empty(len(at), np.uint64)
+    for start in range(0, len(text) - LENGTH + 1, _BLOCK):
+        values = BYTE_VALUES[text[start : start + _BLOCK + LENGTH - 1]]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(len(values)))])
+        here = slice(*np.searchsorted(at, [start, start + _BLOCK]))
+        places = at[here] - start
+        names[here] = mix((sums[places + LENGTH] - sums[places]) * inverse_powers(len(values))[places])
     by_name = np.argsort(names)
     names = names[by_name]
+    again = names[1:] == names[:-1]
+    shared = np.append(again, False) | np.append(False, again)  # most strings stand alone and need no further look
+    by_name, names = by_name[shared], names[shared]
+    if not len(names):
+        return (np.empty(0, np.int64),) * 3
     first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     # Suffixes stand in the order of their documents, so the first of equal names belongs to the smallest document.
     leader = np.repeat(np.minimum.reduceat(by_name, first), np.diff(np.append(first, len(names))))
-    doc = stretches["doc"][owner]
-    repeats = doc[by_name] > doc[leader]
+    doc = stretches["doc"]
+    repeats = doc[owner[by_name]] > doc[owner[leader]]
     here, there = by_name[repeats], leader[repeats]
     same = np.ones(len(here), bool)
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))  # the eight bytes from each place on

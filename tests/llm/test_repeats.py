@@ -1,6 +1,9 @@
 """Removal of repeated passages, against a search of every 50-byte string."""
 
 import random
+import tracemalloc
+
+import numpy as np
 
 from surveylake.llm import repeats
 
@@ -50,3 +53,20 @@ def test_every_copy_in_a_document_goes(spark, monkeypatch):
     got = repeats.remove_repeats(spark.createDataFrame(apart, "doc_id long, text string")).collect()
     expected = {key: bytes(b for b, g in zip(text, gone) if not g) for key, text, gone in plain_repeats(docs)}
     assert {r.doc_id: bytes(r.kept) for r in got} == expected
+
+
+def test_only_starts_of_suffixes_are_named(monkeypatch):
+    count = 20_000
+    text = np.random.default_rng(1).integers(97, 123, 60 * count, dtype=np.uint8)
+    text[-60:] = text[:60]
+    stretches = np.zeros(count, repeats._STRETCH)
+    stretches["doc"], stretches["size"] = np.arange(count), 60
+    expected = [[count - 1], [0], [60]]
+    assert [found.tolist() for found in repeats.repeated_spans(stretches, text)] == expected
+    tracemalloc.start()
+    repeats.repeated_spans(stretches, text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 23 * len(text)
+    monkeypatch.setattr(repeats, "_BLOCK", 1000)
+    assert [found.tolist() for found in repeats.repeated_spans(stretches, text)] == expected
