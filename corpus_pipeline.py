@@ -34,8 +34,8 @@ from surveylake.sources.storage import shared_folder
 _ROW = "_document_row"
 
 #: Spark's limit on the bytes that a Python worker receives at once, and the value it gets unless the session has one.
-#: At Spark's default of 64 MB, each core holds several such batches beside the rows that wait for their results.
-BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+#: Each core holds several such batches beside the rows that wait for their results, and their words while it encodes them.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
 
 
 def _limit_batches(spark: SparkSession) -> None:

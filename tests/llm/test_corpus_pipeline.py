@@ -18,3 +18,15 @@ def test_texts_without_letters_go_without_any_label(spark):
     docs = spark.createDataFrame([(i, text, None, 0) for i, text in enumerate(texts)], DOCUMENTS)
     kept = corpus_pipeline.keep_written_languages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(3, None), (4, None)]
+
+
+def test_python_workers_get_few_texts_at_once(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text", "'en' AS lang", "10000L AS n_chars")
+    corpus_pipeline.redact_secrets(spark, docs, "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch.slice(0, 1).set_column(0, "text", [str(batch.nbytes)])
+
+    found = docs.coalesce(1).select("text").mapInArrow(sizes, "text string").collect()
+    assert max(int(row.text) for row in found) < 2 << 20
